@@ -27,8 +27,12 @@ def strip(c: Column | str) -> Column:
 
 
 def fold(c: Column | str) -> Column:
-    """Case-fold: upper then lower, so that ``ß`` and ``SS`` compare equal."""
-    return F.lower(F.upper(col_of(c)))
+    """Case-fold: sharp s to ``ss``, then upper and lower case.
+
+    So ``Straße``, ``STRASSE`` and ``strasse`` compare equal, and a dotted
+    capital ``İ`` folds to ``i`` with a combining dot, as Unicode case folding does.
+    """
+    return F.lower(F.upper(F.regexp_replace(col_of(c), "[ßẞ]", "ss")))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -65,7 +69,8 @@ def contains_folded(c: Column | str, needle: str) -> Column:
 
     Null text never contains anything.
     """
-    return F.coalesce(F.instr(fold(col_of(c)), needle.upper().lower()) > 0, F.lit(False))
+    folded_needle = needle.replace("ß", "ss").replace("ẞ", "ss").upper().lower()
+    return F.coalesce(F.instr(fold(col_of(c)), folded_needle) > 0, F.lit(False))
 
 
 def canonical_order_id(c: Column | str) -> Column:

@@ -134,7 +134,8 @@ def strategic_order_keys(orders: DataFrame, partner: str) -> DataFrame:
 def welcome_back_end_dates(welcome: DataFrame, partner: str, *, check: bool = True) -> DataFrame:
     """One end date per order key for ``partner``: that of the first usable row.
 
-    Rows with an unreadable date are removed before choosing.
+    Rows with an unreadable date are removed before choosing. The key is the
+    folded, stripped text (``.0`` kept); rows without an order number give none.
     """
     require_columns(
         welcome, ["Company", "Order_Number", "Welcome_Back_End_Date", ORDER_COLUMN], "welcome-back list"
@@ -142,7 +143,7 @@ def welcome_back_end_dates(welcome: DataFrame, partner: str, *, check: bool = Tr
     usable = (
         for_partner(welcome, "Company", partner)
         .select(
-            key_fold("Order_Number").alias("order_key"),
+            fold(strip("Order_Number")).alias("order_key"),
             parse_timestamp("Welcome_Back_End_Date").alias("end_date"),
             ORDER_COLUMN,
         )
@@ -179,7 +180,7 @@ def partner_agent_keys(roster: DataFrame, partner: str) -> DataFrame:
     require_columns(roster, ["Systems", "Agent_Names"], "agent roster")
     return (
         for_partner(roster, "Systems", partner)
-        .select(key_fold("Agent_Names").alias("agent_key"))
+        .select(fold(strip("Agent_Names")).alias("agent_key"))
         .where(F.col("agent_key").isNotNull() & (F.col("agent_key") != POOL_REP.lower()))
         .groupBy("agent_key")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -46,7 +46,7 @@ def tag_rep_membership(
     """``MSP`` when the folded rep is one of the partner's agents, else ``Non-MSP``."""
     require_columns(facts, [rep_column], "facts")
     agents = maybe_broadcast(agent_keys.select(F.col("agent_key").alias("_agent_key")).distinct(), small)
-    joined = facts.join(agents, key_fold(_c(rep_column)) == F.col("_agent_key"), "left")
+    joined = facts.join(agents, fold(strip(_c(rep_column))) == F.col("_agent_key"), "left")
     return joined.withColumn(
         output_column, F.when(F.col("_agent_key").isNotNull(), MSP).otherwise(NON_MSP)
     ).drop("_agent_key")

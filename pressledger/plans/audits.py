@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressledger.functions import sqltext as Q
 from pressledger.functions.numbers import AMOUNT_TYPE, amount_or_zero, plain_amount
 from pressledger.functions.text import canonical_order_id, fold, strip
 from pressledger.operators import conflicts as C
@@ -208,3 +209,90 @@ def order_net_mismatch(spark: SparkSession, data_dir: str, tolerance: float = 0.
         .where(F.abs(F.col("Net") - F.col("expected")) > F.lit(tolerance))
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LINES_WITH_MARKET_SQL = f"""
+SELECT l.src_row, m.src_row AS market_row, l.Pub, l.Job_Number, m.Market, {Q.amount_or_zero('l.Revenue')} AS amount
+FROM market_job_lines l JOIN pub_markets m ON lower({Q.strip('l.Pub')}) = lower({Q.strip('m.Pub')})
+"""
+
+UNLISTED_PUBLICATIONS_SQL = f"""
+SELECT lower({Q.strip('Pub')}) AS pub_key, count(*) AS lines, count(DISTINCT Job_Number) AS jobs,
+       sum({Q.amount_or_zero('Revenue')})::DECIMAL(18,4) AS revenue
+FROM market_job_lines
+WHERE Pub IS NULL OR lower({Q.strip('Pub')}) NOT IN (SELECT lower({Q.strip('Pub')}) FROM pub_markets WHERE Pub IS NOT NULL)
+GROUP BY 1
+"""
+
+EXACT_REPEATED_LINES_SQL = """
+SELECT min(src_row) AS first_row, count(*) AS copies, Job_Number, Revenue
+FROM market_job_lines
+GROUP BY Year, Period_No, Job_Number, Child_Acct_No, Inches, Ad_Type, Section, Class_Code, WoRev_Bill_Cycle,
+         Child_Acct_Name, First_Issue_Date, Full_Name_LF, Business_Unit_GL, GL_LOB_L1, Pub, Revenue
+HAVING count(*) > 1
+"""
+
+LATE_BILLED_LINES_SQL = f"""
+WITH typed AS (
+  SELECT src_row,
+         CASE WHEN regexp_full_match({Q.strip('Year')}, '{Q.DECIMAL_OR_SCIENTIFIC}') THEN CAST(CAST({Q.strip('Year')} AS DECIMAL(38,10)) AS BIGINT) END AS y,
+         CASE WHEN regexp_full_match({Q.strip('Period_No')}, '{Q.DECIMAL_OR_SCIENTIFIC}') THEN CAST(CAST({Q.strip('Period_No')} AS DECIMAL(38,10)) AS BIGINT) END AS p,
+         CASE WHEN regexp_full_match({Q.strip('Job_Number')}, '{Q.DECIMAL_OR_SCIENTIFIC}') THEN CAST(CAST({Q.strip('Job_Number')} AS DECIMAL(38,10)) AS BIGINT) END AS Job_Number,
+         {Q.date('First_Issue_Date')} AS First_Issue_Date
+  FROM market_job_lines)
+SELECT src_row, Job_Number, First_Issue_Date, make_date(y, p, 1) AS period_start,
+       CAST(date_diff('day', First_Issue_Date, make_date(y, p, 1)) AS INTEGER) AS days_late
+FROM typed
+WHERE y IS NOT NULL AND p BETWEEN 1 AND 12 AND First_Issue_Date IS NOT NULL
+  AND date_diff('day', First_Issue_Date, make_date(y, p, 1)) > 90
+"""
+
+AMOUNT_JUNK_QUARANTINE_SQL = f"""
+SELECT src_row, Job_Number, Revenue FROM market_job_lines
+WHERE Revenue IS NOT NULL AND NOT regexp_full_match({Q.strip('Revenue')}, '{Q.DECIMAL_OR_SCIENTIFIC}')
+"""
+
+CANONICAL_ORDER_IDS_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT raw FROM (
+    SELECT OrderURN AS raw FROM insert_lines UNION ALL SELECT Order_Number FROM immigration_orders)
+  WHERE raw IS NOT NULL)
+SELECT raw, {Q.canonical_order_id('raw')} AS canonical FROM raw
+"""
+
+IMMIGRATION_FLAG_CONFLICTS_SQL = f"""
+WITH read AS (
+  SELECT src_row, {Q.csv_null('OrderURN')} AS o, {Q.csv_null('ImmigrationAD')} AS f FROM insert_lines),
+keyed AS (
+  SELECT src_row, nullif({Q.canonical_order_id('o')}, '') AS order_key,
+         CASE WHEN upper({Q.strip('f')}) IN ('', 'NAN') THEN NULL ELSE upper({Q.strip('f')}) END AS flag
+  FROM read)
+SELECT order_key, list_sort(list(DISTINCT flag) FILTER (WHERE flag IS NOT NULL)) AS flags,
+       count(*) AS lines, min(src_row) AS first_row
+FROM keyed WHERE order_key IS NOT NULL GROUP BY 1 HAVING count(DISTINCT flag) >= 2
+"""
+
+CONFLICT_ORDER_SAMPLE_SQL = f"""
+WITH conflicts AS ({IMMIGRATION_FLAG_CONFLICTS_SQL}),
+firsts AS (SELECT * FROM conflicts ORDER BY first_row LIMIT 5)
+SELECT CAST(row_number() OVER (ORDER BY c.first_row) AS INTEGER) AS rank, c.order_key, i.OrderURN
+FROM firsts c JOIN insert_lines i ON i.src_row = c.first_row
+"""
+
+INSERT_PRICE_MISMATCH_SQL = f"""
+WITH parsed AS (
+  SELECT src_row, OrderURN, {Q.plain_amount('Insert_Net_Price')} AS Insert_Net_Price,
+         {Q.plain_amount('Number_Dates')} AS Number_Dates, {Q.plain_amount('Row_Net_Price')} AS Row_Net_Price
+  FROM insert_lines)
+SELECT * FROM parsed WHERE abs(Row_Net_Price - Insert_Net_Price * Number_Dates) > 0.01
+"""
+
+ORDER_NET_MISMATCH_SQL = """
+SELECT src_row, Order_No, Ad_No, Net,
+       coalesce(Gross, 0) + coalesce(Extra, 0) - coalesce(Discount, 0) - coalesce(Agency_Comm, 0) AS expected
+FROM order_lines
+WHERE Net IS NOT NULL
+  AND abs(Net - (coalesce(Gross, 0) + coalesce(Extra, 0) - coalesce(Discount, 0) - coalesce(Agency_Comm, 0))) > 0.01
+"""

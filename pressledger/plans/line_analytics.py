@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pressledger.functions import sqltext as Q
 from pressledger.functions.dates import month_start, parse_date
 from pressledger.functions.numbers import AMOUNT_TYPE, amount_or_zero, is_plain_decimal
 from pressledger.functions.text import blank_to_null, fold, key_fold_numeric, strip
@@ -154,3 +155,60 @@ def approx_frequent_reps(spark: SparkSession, data_dir: str, share: float = 0.01
         .agg(F.count(F.lit(1)).alias("lines"))
         .where(F.col("lines") >= F.lit(share * total))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOP_ACCOUNTS_BY_REVENUE_SQL = f"""
+WITH per_account AS (
+  SELECT {Q.key_fold_numeric('Child_Acct_No')} AS account_key, sum({Q.amount_or_zero('Revenue')})::DECIMAL(18,4) AS revenue,
+         count(*) AS lines, count(DISTINCT Job_Number) AS jobs
+  FROM market_job_lines WHERE {Q.key_fold_numeric('Child_Acct_No')} IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, account_key ASC) AS INTEGER) AS rank, account_key, revenue, lines, jobs
+FROM per_account ORDER BY rank LIMIT 20
+"""
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH monthly AS (
+  SELECT {Q.month(Q.date('First_Issue_Date'))} AS month, count(*) AS lines,
+         sum({Q.amount_or_zero('Revenue')})::DECIMAL(18,4) AS revenue
+  FROM market_job_lines WHERE {Q.date('First_Issue_Date')} IS NOT NULL GROUP BY 1)
+SELECT month, lines, revenue, (sum(revenue) OVER (ORDER BY month))::DECIMAL(18,4) AS running FROM monthly
+"""
+
+REP_RANK_WITHIN_MARKET_SQL = f"""
+WITH joined AS (
+  SELECT nullif({Q.strip('m.Market')}, '') AS market_key, {Q.fold(Q.strip('l.Full_Name_LF'))} AS rep_key,
+         {Q.amount_or_zero('l.Revenue')} AS amount
+  FROM market_job_lines l JOIN pub_markets m ON lower({Q.strip('l.Pub')}) = lower({Q.strip('m.Pub')})),
+per_rep AS (
+  SELECT market_key, rep_key, sum(amount)::DECIMAL(18,4) AS revenue FROM joined WHERE rep_key IS NOT NULL GROUP BY 1, 2)
+SELECT market_key, rep_key, revenue,
+       CAST(dense_rank() OVER (PARTITION BY market_key ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM per_rep
+"""
+
+ACCOUNT_FIRST_LAST_ISSUE_SQL = f"""
+SELECT {Q.key_fold_numeric('Child_Acct_No')} AS account_key, min({Q.date('First_Issue_Date')}) AS first_issue,
+       max({Q.date('First_Issue_Date')}) AS last_issue, count(*) AS lines, count(DISTINCT Job_Number) AS jobs
+FROM market_job_lines WHERE {Q.key_fold_numeric('Child_Acct_No')} IS NOT NULL GROUP BY 1
+"""
+
+ACCOUNT_REACTIVATION_GAPS_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT {Q.key_fold_numeric('Child_Acct_No')} AS account_key, {Q.month(Q.date('First_Issue_Date'))} AS month
+  FROM market_job_lines
+  WHERE {Q.key_fold_numeric('Child_Acct_No')} IS NOT NULL AND {Q.date('First_Issue_Date')} IS NOT NULL),
+gaps AS (
+  SELECT account_key, month AS return_month, lag(month) OVER (PARTITION BY account_key ORDER BY month) AS previous_month
+  FROM active)
+SELECT account_key, return_month, previous_month, CAST(date_diff('month', previous_month, return_month) AS INTEGER) AS gap_months
+FROM gaps WHERE previous_month IS NOT NULL AND date_diff('month', previous_month, return_month) >= 4
+"""
+
+APPROX_DISTINCT_ACCOUNTS_BY_MARKET_EXACT_SQL = f"""
+SELECT nullif({Q.strip('m.Market')}, '') AS market_key,
+       count(DISTINCT {Q.key_fold_numeric('l.Child_Acct_No')}) AS accounts, count(*) AS lines
+FROM market_job_lines l JOIN pub_markets m ON lower({Q.strip('l.Pub')}) = lower({Q.strip('m.Pub')})
+GROUP BY 1
+"""
