@@ -56,9 +56,12 @@ def lenient_whole(c: Column | str, column_name: str) -> Column:
     data contract, so it fails the job, naming the column.
     """
     s = strip(c)
+    # Fast path for the common spellings "42" and "42.0": no decimal arithmetic.
+    simple = F.regexp_extract(s, r"^([+-]?\d{1,18})(\.0*)?$", 1)
     number = F.when(s.rlike(DECIMAL_OR_SCIENTIFIC), s.try_cast("decimal(38,10)"))
     return (
-        F.when(number.isNull(), F.lit(None).cast("bigint"))
+        F.when(simple != "", simple.cast("bigint"))
+        .when(number.isNull(), F.lit(None).cast("bigint"))
         .when(
             number == F.floor(number),
             number.cast("decimal(38,0)").cast("bigint"),

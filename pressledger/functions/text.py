@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware edge whitespace: Spark's trim() leaves tabs and no-break spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode white-space character (tab, line breaks, no-break and wide
+# spaces); Spark's default trim() removes only the ASCII space.
+WHITESPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A spreadsheet float artefact on a whole number: "42.0", "42.00".
 _TRAILING_ZERO_FRACTION = r"\.0+$"
 
@@ -22,8 +27,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any kind."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing whitespace of any kind (a character-set trim, no regex)."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def fold(c: Column | str) -> Column:

@@ -47,10 +47,19 @@ def for_partner(df: DataFrame, column: str, partner: str) -> DataFrame:
     return df.where(contains_folded(F.col(f"`{column}`"), partner))
 
 
+# Lookups already proven usable in this application, by description and source files,
+# so that jobs sharing a session probe each stored list once.
+_USABLE: set[tuple] = set()
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when a lookup has no usable row (one cheap probe of a small list)."""
+    key = (df.sparkSession.sparkContext.applicationId, what, tuple(sorted(df.inputFiles())))
+    if key in _USABLE:
+        return df
     if df.isEmpty():
         raise ValueError(f"{what} has no usable rows")
+    _USABLE.add(key)
     return df
 
 

@@ -18,6 +18,7 @@ FACT_TABLES = ("market_job_lines", "order_lines", "insert_lines")
 # Proven-small answers per (application, table path), so repeated jobs in one
 # session do not re-count the same stored lookup.
 _SMALL_CACHE: dict[tuple[str, str], bool] = {}
+_SPREAD_CACHE: dict[tuple, bool] = {}
 
 
 # Below this many rows a single-task scan is cheaper than redistributing it.
@@ -33,11 +34,11 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     extra shuffle; tiny inputs are not worth the exchange.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if df.limit(SPREAD_MIN_ROWS).count() < SPREAD_MIN_ROWS:
-        return df
-    return df.repartition(cores)
+    key = (spark.sparkContext.applicationId, cores, tuple(sorted(df.inputFiles())))
+    if key not in _SPREAD_CACHE:
+        few_splits = df.rdd.getNumPartitions() < cores
+        _SPREAD_CACHE[key] = few_splits and df.limit(SPREAD_MIN_ROWS).count() >= SPREAD_MIN_ROWS
+    return df.repartition(cores) if _SPREAD_CACHE[key] else df
 
 
 class Inputs:
