@@ -54,12 +54,14 @@ _USABLE: set[tuple] = set()
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when a lookup has no usable row (one cheap probe of a small list)."""
-    key = (df.sparkSession.sparkContext.applicationId, what, tuple(sorted(df.inputFiles())))
-    if key in _USABLE:
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.sparkSession.sparkContext.applicationId, what, files)
+    if files and key in _USABLE:
         return df
     if df.isEmpty():
         raise ValueError(f"{what} has no usable rows")
-    _USABLE.add(key)
+    if files:
+        _USABLE.add(key)
     return df
 
 

@@ -34,8 +34,9 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     extra shuffle; tiny inputs are not worth the exchange.
     """
     cores = spark.sparkContext.defaultParallelism
-    key = (spark.sparkContext.applicationId, cores, tuple(sorted(df.inputFiles())))
-    if key not in _SPREAD_CACHE:
+    files = tuple(sorted(df.inputFiles()))
+    key = (spark.sparkContext.applicationId, cores, files)
+    if not files or key not in _SPREAD_CACHE:
         few_splits = df.rdd.getNumPartitions() < cores
         _SPREAD_CACHE[key] = few_splits and df.limit(SPREAD_MIN_ROWS).count() >= SPREAD_MIN_ROWS
     return df.repartition(cores) if _SPREAD_CACHE[key] else df
