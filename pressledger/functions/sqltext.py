@@ -83,3 +83,23 @@ def csv_null(x: str) -> str:
         "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
     )
     return f"CASE WHEN {x} IN ({tokens}) THEN NULL ELSE {x} END"
+
+
+def whole_number(x: str) -> str:
+    s = strip(x)
+    return f"CASE WHEN regexp_full_match({s}, '{DECIMAL_OR_SCIENTIFIC}') THEN CAST(CAST({s} AS DECIMAL(38,10)) AS BIGINT) END"
+
+
+def lenient_double(x: str) -> str:
+    s = strip(x)
+    return f"CASE WHEN regexp_full_match({s}, '{DECIMAL_OR_SCIENTIFIC}') THEN try_cast({s} AS DOUBLE) END"
+
+
+def typed_job_lines(table: str = "market_job_lines") -> str:
+    """The Northfield job lines with their declared lenient types, as a SELECT."""
+    return f"""SELECT {whole_number('Year')} AS Year, {whole_number('Period_No')} AS Period_No,
+       {whole_number('Job_Number')} AS Job_Number, Child_Acct_No, {lenient_double('Inches')} AS Inches, Ad_Type,
+       Section, Class_Code, WoRev_Bill_Cycle, Child_Acct_Name, {date('First_Issue_Date')} AS First_Issue_Date,
+       Full_Name_LF, Business_Unit_GL, GL_LOB_L1, Pub, {lenient_double('Revenue')} AS Revenue, src_row,
+       Revenue AS raw_revenue
+FROM {table}"""

@@ -296,3 +296,10 @@ FROM order_lines
 WHERE Net IS NOT NULL
   AND abs(Net - (coalesce(Gross, 0) + coalesce(Extra, 0) - coalesce(Discount, 0) - coalesce(Agency_Comm, 0))) > 0.01
 """
+
+ZERO_TOTAL_JOBS_SQL = f"""
+WITH keyed AS ({N.JOB_LINES_KEYED_SQL})
+SELECT job_key AS Job_Number, count(*) AS line_count,
+       CAST(coalesce(sum(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(18,4)) AS gross_positive
+FROM keyed GROUP BY job_key HAVING sum(amount) = 0
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressledger.functions import sqltext as Q
 from pressledger.functions.numbers import AMOUNT_TYPE, amount_or_zero
 from pressledger.functions.text import strip
 from pressledger.operators import lookups as L
@@ -272,3 +273,38 @@ def northfield_job_strategic_flags(spark: SparkSession, data_dir: str) -> DataFr
 def northfield_market_job_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Northfield job lines with declared lenient types."""
     return market_job_lines_typed(Inputs(spark, data_dir)["market_job_lines"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MARKET_JOB_LINES_TYPED_SQL = f"""
+SELECT * EXCLUDE (raw_revenue) FROM ({Q.typed_job_lines()})
+"""
+
+_CARRIED = (
+    "Year", "Period_No", "Child_Acct_No", "Inches", "Ad_Type", "Section", "Class_Code", "WoRev_Bill_Cycle",
+    "Child_Acct_Name", "First_Issue_Date", "Full_Name_LF", "Business_Unit_GL", "GL_LOB_L1", "Pub", "Revenue",
+    "src_row", "job_text", "Market",
+)
+
+JOB_LINES_KEYED_SQL = f"""
+WITH typed AS ({Q.typed_job_lines()}),
+joined AS (
+  SELECT t.*, m.src_row AS market_row, m.Market, CAST(t.Job_Number AS VARCHAR) AS job_text
+  FROM typed t JOIN pub_markets m ON lower({Q.strip('t.Pub')}) = lower({Q.strip('m.Pub')}))
+SELECT *,
+  CASE WHEN {Q.strip('Market')} IS NULL OR {Q.strip('Market')} IN ('', 'nan', 'None') THEN coalesce(job_text, '<NA>')
+       ELSE {Q.strip('Market')} || coalesce(job_text, '<NA>') END AS job_key,
+  {Q.amount_or_zero('raw_revenue')} AS amount
+FROM joined
+"""
+
+JOB_REVENUE_ROLLUP_SQL = (
+    f"WITH keyed AS ({JOB_LINES_KEYED_SQL}), rolled AS (SELECT "
+    + ", ".join(f'arg_min("{c}", [src_row, market_row]) AS "{c}"' for c in _CARRIED)
+    + """, job_key, CAST(sum(amount) AS DECIMAL(18,4)) AS total, count(*) AS lines FROM keyed GROUP BY job_key)
+SELECT * EXCLUDE (job_text, job_key, total, lines), job_text AS "Job Number +", job_key AS Job_Number,
+       total AS "Sum of 'Revenue'", lines AS "Count of matches"
+FROM rolled WHERE total <> 0
+"""
+)

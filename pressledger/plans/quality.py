@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressledger.functions import sqltext as Q
 from pressledger.functions.dates import is_unreadable_date, parse_timestamp
 from pressledger.functions.numbers import DECIMAL_OR_SCIENTIFIC, is_number
 from pressledger.functions.text import fold, key_fold_numeric, key_strip, strip
@@ -290,3 +291,55 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
                        F.col("_hit").isNotNull(), F.col(B.FLAG) == 1))
     return _union(steps)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+UNPARSEABLE_DATES_QUARANTINE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, src_row, {c} AS raw FROM {t} "
+    f"WHERE {Q.strip(c)} IS NOT NULL AND {Q.strip(c)} <> '' AND {Q.timestamp(c)} IS NULL"
+    for t, c in DATE_CELLS
+)
+
+_NAMED = (
+    "CASE WHEN len(list_filter(['Northfield', 'Ridgeport', 'Bayhaven'], lambda p: {c})) > 0 "
+    "THEN list_filter(['Northfield', 'Ridgeport', 'Bayhaven'], lambda p: {c}) ELSE ['other'] END"
+).format(c=Q.contains_folded("Company", "p"))
+
+STRATEGIC_LIST_QUALITY_SQL = f"""
+WITH rows AS (
+  SELECT 'strategic_accounts' AS list_name, unnest({_NAMED}) AS partner,
+         CASE WHEN {Q.timestamp('Strategic_End_Date')} IS NULL THEN 'bad_date'
+              WHEN nullif({Q.strip('Account_Number')}, '') IS NULL AND nullif({Q.strip('Complete_Name')}, '') IS NULL THEN 'no_key'
+              ELSE 'usable' END AS reason
+  FROM strategic_accounts
+  UNION ALL
+  SELECT 'welcome_back_orders', unnest({_NAMED}),
+         CASE WHEN {Q.timestamp('Welcome_Back_End_Date')} IS NULL THEN 'bad_date'
+              WHEN nullif({Q.strip('Order_Number')}, '') IS NULL THEN 'no_key'
+              ELSE 'usable' END
+  FROM welcome_back_orders)
+SELECT list_name, partner, reason, count(*) AS rows FROM rows GROUP BY 1, 2, 3
+"""
+
+LOOKUP_KEY_COVERAGE_SQL = f"""
+WITH {Q.PARTNERS_CTE},
+listed AS (
+  SELECT DISTINCT 'strategic_orders' AS list_name, p.partner, {Q.key_fold_numeric('o.Order_Number')} AS key
+  FROM strategic_orders o JOIN partners p ON {Q.contains_folded('o.Company', 'p.partner')}
+  UNION
+  SELECT DISTINCT 'welcome_back_orders', p.partner, {Q.key_fold_numeric('w.Order_Number')}
+  FROM welcome_back_orders w JOIN partners p ON {Q.contains_folded('w.Company', 'p.partner')}
+  UNION
+  SELECT DISTINCT 'immigration_orders', 'Bayhaven', {Q.key_fold_numeric('Order_Number')} FROM immigration_orders),
+facts AS (
+  SELECT DISTINCT 'Northfield' AS partner, {Q.key_fold_numeric('Job_Number')} AS key FROM market_job_lines
+  UNION
+  SELECT DISTINCT 'Ridgeport', {Q.key_fold_numeric('CAST(Order_No AS VARCHAR)')} FROM order_lines
+  UNION
+  SELECT DISTINCT 'Bayhaven', {Q.key_fold_numeric("replace(OrderURN, ',', '')")} FROM insert_lines)
+SELECT l.list_name, l.partner, count(*) AS listed, count(f.key) AS found
+FROM listed l LEFT JOIN facts f ON f.partner = l.partner AND f.key = l.key
+WHERE l.key IS NOT NULL
+GROUP BY 1, 2
+"""
