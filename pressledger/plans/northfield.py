@@ -308,3 +308,71 @@ SELECT * EXCLUDE (job_text, job_key, total, lines), job_text AS "Job Number +",
 FROM rolled WHERE total <> 0
 """
 )
+
+def _period_dates_sql() -> str:
+    from pressledger.plans.lists import PERIOD_REVENUE_DATES_SQL
+
+    return PERIOD_REVENUE_DATES_SQL
+
+
+_POOL_NAMES_SQL = ", ".join("'" + n.replace("'", "''") + "'" for n in POOL_SECTION_REPS)
+
+NORTHFIELD_JOB_REPORT_SQL = f"""
+WITH jobs AS ({JOB_REVENUE_ROLLUP_SQL}),
+agents AS (
+  SELECT DISTINCT {Q.fold(Q.strip('Agent_Names'))} AS agent_key FROM agent_roster
+  WHERE {Q.contains_folded('Systems', "'Northfield'")} AND Agent_Names IS NOT NULL
+    AND {Q.fold(Q.strip('Agent_Names'))} <> 'pool, pool'),
+job_agents AS (
+  SELECT job_key, arg_max(agent, src_row) AS agent FROM (
+    SELECT nullif({Q.strip('Job_No')}, '') AS job_key, nullif({Q.strip('MSP_Agent')}, '') AS agent, src_row
+    FROM unassigned_jobs) WHERE job_key IS NOT NULL AND agent IS NOT NULL GROUP BY job_key),
+tagged AS (
+  SELECT j.*, CASE WHEN a.agent_key IS NOT NULL THEN 'MSP' ELSE 'Non-MSP' END AS tag0,
+         coalesce({Q.fold(Q.strip('j.Full_Name_LF'))} IN ('assigned, not', 'pool, pool'), false) AS placeholder
+  FROM jobs j LEFT JOIN agents a ON {Q.fold(Q.strip('j.Full_Name_LF'))} = a.agent_key),
+recredited AS (
+  SELECT t.*,
+         CASE WHEN t.placeholder THEN coalesce(ja.agent, 'Pool, Pool') ELSE t.Full_Name_LF END AS rep1,
+         CASE WHEN t.placeholder AND ja.agent IS NOT NULL THEN 'MSP' WHEN t.placeholder THEN 'Non-MSP' ELSE t.tag0 END AS tag1
+  FROM tagged t LEFT JOIN job_agents ja ON t.placeholder AND nullif({Q.strip('t."Job Number +"')}, '') = ja.job_key),
+pooled AS (
+  SELECT r.*, coalesce({Q.strip('Section')} = '{POOL_SECTION}' AND {Q.strip('rep1')} IN ({_POOL_NAMES_SQL}), false) AS pool_hit
+  FROM recredited r),
+usable AS (
+  SELECT a.*, {Q.timestamp('a.Strategic_End_Date')} AS end_date FROM strategic_accounts a
+  WHERE {Q.contains_folded('a.Company', "'Northfield'")} AND {Q.timestamp('a.Strategic_End_Date')} IS NOT NULL),
+acct AS (SELECT {Q.key_fold_numeric('Account_Number')} AS key, arg_min(end_date, src_row) AS end_date FROM usable
+         WHERE {Q.key_fold_numeric('Account_Number')} IS NOT NULL GROUP BY 1),
+nm AS (SELECT {Q.key_fold_numeric('Complete_Name')} AS key, arg_min(end_date, src_row) AS end_date FROM usable
+       WHERE {Q.key_fold_numeric('Complete_Name')} IS NOT NULL GROUP BY 1),
+orders AS (SELECT DISTINCT {Q.fold(Q.strip('Order_Number'))} AS key FROM strategic_orders
+           WHERE {Q.contains_folded('Company', "'Northfield'")} AND Order_Number IS NOT NULL),
+welcome AS (
+  SELECT key, arg_min(end_date, src_row) AS end_date FROM (
+    SELECT {Q.fold(Q.strip('Order_Number'))} AS key, {Q.timestamp('Welcome_Back_End_Date')} AS end_date, src_row
+    FROM welcome_back_orders WHERE {Q.contains_folded('Company', "'Northfield'")})
+  WHERE end_date IS NOT NULL AND key IS NOT NULL GROUP BY key),
+calendar AS (SELECT period_key, revenue_date FROM ({_period_dates_sql()}) WHERE partner = 'Northfield'),
+flagged AS (
+  SELECT p.*,
+    CASE WHEN CAST(p.First_Issue_Date AS TIMESTAMP) < coalesce(acct.end_date, nm.end_date) THEN 1 ELSE 0 END AS f0,
+    coalesce(strpos(lower(p.Ad_Type), 'legal') > 0, false) AS legal,
+    o.key IS NOT NULL AS listed,
+    CASE WHEN CAST(p.First_Issue_Date AS TIMESTAMP) < w.end_date THEN 1 ELSE 0 END AS wb,
+    c.revenue_date
+  FROM pooled p
+  LEFT JOIN acct ON {Q.key_fold_numeric('p.Child_Acct_No')} = acct.key
+  LEFT JOIN nm ON {Q.key_fold_numeric('p.Child_Acct_Name')} = nm.key
+  LEFT JOIN orders o ON {Q.fold(Q.strip('p."Job Number +"'))} = o.key
+  LEFT JOIN welcome w ON {Q.fold(Q.strip('p."Job Number +"'))} = w.key
+  LEFT JOIN calendar c ON {Q.key_fold_numeric('CAST(p.Period_No AS VARCHAR)')} = c.period_key)
+SELECT Job_Number, "Sum of 'Revenue'", Year, Period_No, "Job Number +", Child_Acct_No, Inches, Ad_Type, Section,
+       Class_Code, WoRev_Bill_Cycle, Child_Acct_Name, First_Issue_Date,
+       CASE WHEN pool_hit THEN 'Pool, Pool' ELSE rep1 END AS Full_Name_LF,
+       CASE WHEN pool_hit THEN 'Non-MSP' ELSE tag1 END AS "MSP/non-MSP",
+       Business_Unit_GL, GL_LOB_L1, Pub, Revenue, "Count of matches",
+       CASE WHEN listed THEN 1 WHEN legal THEN 0 ELSE f0 END AS "Verified Strategic",
+       wb AS "Welcome Back", revenue_date AS "Revenue Date"
+FROM flagged
+"""
