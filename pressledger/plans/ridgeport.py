@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressledger.functions import sqltext as Q
 from pressledger.functions.numbers import AMOUNT_TYPE
 from pressledger.operators import lookups as L
 from pressledger.operators import tagging as T
@@ -127,3 +128,49 @@ def ridgeport_order_lines_strict_typed(spark: SparkSession, data_dir: str) -> Da
     """Ridgeport ad lines with strict declared types (fails on an unreadable value)."""
     return order_lines_strict_typed(Inputs(spark, data_dir)["order_lines"])
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CARRIED = (
+    "Booking_Person", "Pat", "Publication_Date", "Media", "Section", "Customer", "Ad_No", "Gross", "Extra",
+    "Discount", "Agency_Comm", "Pct_Disc", "src_row",
+)
+
+RIDGEPORT_ORDER_REPORT_SQL = f"""
+WITH typed AS (
+  SELECT * REPLACE ({Q.date('Publication_Date')} AS Publication_Date),
+         coalesce(CAST(Net AS DECIMAL(18,4)), 0::DECIMAL(18,4)) AS amount
+  FROM order_lines),
+orders AS (
+  SELECT {", ".join(f'arg_min("{c}", src_row) AS "{c}"' for c in _CARRIED)}, Order_No,
+         CAST(sum(amount) AS DECIMAL(18,4)) AS "Sum of 'Net'", count(*) AS "Count of matches"
+  FROM typed GROUP BY Order_No HAVING sum(amount) <> 0),
+names AS (
+  SELECT {Q.key_fold_numeric('Complete_Name')} AS key, arg_min(end_date, src_row) AS end_date FROM (
+    SELECT *, {Q.timestamp('Strategic_End_Date')} AS end_date FROM strategic_accounts
+    WHERE {Q.contains_folded('Company', "'Ridgeport'")})
+  WHERE end_date IS NOT NULL AND {Q.key_fold_numeric('Complete_Name')} IS NOT NULL GROUP BY 1),
+listed AS (SELECT DISTINCT {Q.fold(Q.strip('Order_Number'))} AS key FROM strategic_orders
+           WHERE {Q.contains_folded('Company', "'Ridgeport'")} AND Order_Number IS NOT NULL),
+welcome AS (
+  SELECT key, arg_min(end_date, src_row) AS end_date FROM (
+    SELECT {Q.fold(Q.strip('Order_Number'))} AS key, {Q.timestamp('Welcome_Back_End_Date')} AS end_date, src_row
+    FROM welcome_back_orders WHERE {Q.contains_folded('Company', "'Ridgeport'")})
+  WHERE end_date IS NOT NULL AND key IS NOT NULL GROUP BY key),
+categories AS (
+  SELECT section_key, arg_min_null(Ad_Category, src_row) AS category FROM (
+    SELECT {Q.key_fold('Class_Code_In_Client_Data')} AS section_key, Ad_Category, src_row FROM section_classes)
+  WHERE section_key IS NOT NULL GROUP BY 1)
+SELECT o.Order_No, o."Sum of 'Net'", o.Booking_Person, o.Pat, o.Publication_Date, o.Media, o.Section,
+       coalesce(c.category, 'Other') AS MSP, o.Customer, o.Ad_No, o.Order_No AS "Order # +", o.Gross, o.Extra,
+       o.Discount, o.Agency_Comm, o.Pct_Disc, o."Count of matches", '9/1/25' AS "Revenue Date",
+       CASE WHEN CAST(o.Publication_Date AS TIMESTAMP) < w.end_date THEN 1 ELSE 0 END AS "WB 3-6",
+       CASE WHEN l.key IS NOT NULL THEN 1
+            WHEN CAST(o.Publication_Date AS TIMESTAMP) < n.end_date THEN 1 ELSE 0 END AS "Verified Strategic"
+FROM orders o
+LEFT JOIN names n ON {Q.key_fold_numeric('o.Customer')} = n.key
+LEFT JOIN listed l ON {Q.fold(Q.strip('CAST(o.Order_No AS VARCHAR)'))} = l.key
+LEFT JOIN welcome w ON {Q.fold(Q.strip('CAST(o.Order_No AS VARCHAR)'))} = w.key
+LEFT JOIN categories c ON {Q.key_fold('o.Section')} = c.section_key
+"""
