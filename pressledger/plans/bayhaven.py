@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressledger.functions import sqltext as Q
 from pressledger.operators import lookups as L
 from pressledger.operators import tagging as T
 from pressledger.operators.conflicts import resolve_flag_conflicts
@@ -105,3 +106,51 @@ def bayhaven_insert_flag_resolution(spark: SparkSession, data_dir: str) -> DataF
 def bayhaven_insert_strategic_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bayhaven insert lines with strategic flag and operator credit."""
     return insert_strategic_flags(Inputs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NULL_TOKENS_SQL = Q.csv_null("COLUMNS(* EXCLUDE (src_row))")
+
+BAYHAVEN_INSERT_REPORT_SQL = f"""
+WITH read AS (SELECT {_NULL_TOKENS_SQL}, src_row FROM insert_lines),
+keyed AS (
+  SELECT *, nullif({Q.canonical_order_id('OrderURN')}, '') AS order_key,
+         CASE WHEN upper({Q.strip('ImmigrationAD')}) IN ('', 'NAN') THEN NULL ELSE upper({Q.strip('ImmigrationAD')}) END AS flag
+  FROM read),
+conflicts AS (SELECT order_key FROM keyed WHERE order_key IS NOT NULL GROUP BY 1 HAVING count(DISTINCT flag) >= 2),
+listed_flags AS (
+  SELECT order_key, arg_min(f, src_row) AS f FROM (
+    SELECT nullif({Q.canonical_order_id('Order_Number')}, '') AS order_key,
+           CASE WHEN lower({Q.strip('Immigration_Order')}) IN ('true', '1') THEN 'Y' ELSE 'N' END AS f, src_row
+    FROM immigration_orders) WHERE order_key IS NOT NULL GROUP BY 1),
+fixed AS (
+  SELECT k.* REPLACE (coalesce(lf.f, k.ImmigrationAD) AS ImmigrationAD)
+  FROM keyed k LEFT JOIN (SELECT c.order_key, lf.f FROM conflicts c JOIN listed_flags lf USING (order_key)) lf
+    ON k.order_key = lf.order_key),
+usable AS (
+  SELECT *, {Q.timestamp('Strategic_End_Date')} AS end_date FROM strategic_accounts
+  WHERE {Q.contains_folded('Company', "'Bayhaven'")} AND {Q.timestamp('Strategic_End_Date')} IS NOT NULL),
+acct AS (SELECT {Q.key_fold_numeric('Account_Number')} AS key, arg_min(end_date, src_row) AS end_date,
+                arg_max_null(Salesperson, src_row) AS sp FROM usable WHERE {Q.key_fold_numeric('Account_Number')} IS NOT NULL GROUP BY 1),
+nm AS (SELECT {Q.key_fold_numeric('Complete_Name')} AS key, arg_min(end_date, src_row) AS end_date,
+              arg_max_null(Salesperson, src_row) AS sp FROM usable WHERE {Q.key_fold_numeric('Complete_Name')} IS NOT NULL GROUP BY 1),
+listed AS (
+  SELECT {Q.fold(Q.strip('Order_Number'))} AS key, arg_max_null(Salesperson, src_row) AS sp FROM strategic_orders
+  WHERE {Q.contains_folded('Company', "'Bayhaven'")} AND Order_Number IS NOT NULL GROUP BY 1),
+accounts AS (
+  SELECT f.*,
+         CASE WHEN CAST({Q.date('f.Insert_Date')} AS TIMESTAMP) < coalesce(a.end_date, n.end_date) THEN 1 ELSE 0 END AS flag0,
+         a.sp AS asp, n.sp AS nsp
+  FROM fixed f
+  LEFT JOIN acct a ON {Q.key_fold_numeric('f.CustomerURN')} = a.key
+  LEFT JOIN nm n ON {Q.key_fold_numeric('f.Customer_Name')} = n.key),
+credited AS (
+  SELECT a.*, CASE WHEN flag0 = 1 THEN coalesce(asp, nsp, OperatorName) ELSE OperatorName END AS op1,
+         l.key IS NOT NULL AS hit, l.sp AS osp
+  FROM accounts a LEFT JOIN listed l ON {Q.fold(Q.strip('a.OrderURN'))} = l.key)
+SELECT * EXCLUDE (lineitem_id, Original_Sold_Amount, order_key, flag, flag0, asp, nsp, op1, hit, osp, src_row)
+       REPLACE (CASE WHEN hit AND flag0 <> 1 AND osp IS NOT NULL THEN osp ELSE op1 END AS OperatorName),
+       CASE WHEN hit THEN 1 ELSE flag0 END AS Strategic_Flag, src_row
+FROM credited
+"""
