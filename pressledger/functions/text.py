@@ -88,6 +88,8 @@ def canonical_order_id(c: Column | str) -> Column:
     ``canonical_order_key``).
     """
     text = F.regexp_replace(strip(c), ",", "")
+    # Fast path for plain digits with an optional ".0": no decimal arithmetic.
+    digits = F.regexp_extract(text, r"^[+]?0*(\d{1,18})(\.0*)?$", 1)
     number = text.try_cast("decimal(38,10)")
     scientific = F.when(
         text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+$"), text.try_cast("double")
@@ -99,7 +101,8 @@ def canonical_order_id(c: Column | str) -> Column:
     )
     numeric_text = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
     canonical = (
-        F.when(numeric_text & whole_decimal.isNotNull(), whole_decimal)
+        F.when(digits != "", digits.cast("bigint").cast("string"))
+        .when(numeric_text & whole_decimal.isNotNull(), whole_decimal)
         .when(whole_scientific.isNotNull(), whole_scientific)
         .otherwise(fold(text))
     )

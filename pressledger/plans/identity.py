@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pressledger.functions.text import key_fold_numeric
 from pressledger.operators.graph import connected_components
 from pressledger.plans.inputs import Inputs
+from pressledger.session import checkpoint_dir
 
 # Node ids carry their kind as a prefix, so that every number sorts before
 # every name and a component's smallest id is its smallest number key, or
@@ -25,7 +26,10 @@ def account_identity(inputs: Inputs) -> DataFrame:
     pairs = _pairs(inputs["strategic_accounts"], "Account_Number", "Complete_Name").unionByName(
         _pairs(inputs["market_job_lines"], "Child_Acct_No", "Child_Acct_Name")
     )
-    pairs = pairs.distinct()
+    # Distinct number-name pairs, materialised once in the checkpoint folder:
+    # both the node list and the edge list are read from them.
+    checkpoint_dir(inputs.spark)
+    pairs = pairs.distinct().checkpoint(eager=True)
     number_nodes = pairs.where(F.col("n").isNotNull()).select(F.concat(F.lit(_NUMBER), "n").alias("node"))
     name_nodes = pairs.where(F.col("m").isNotNull()).select(F.concat(F.lit(_NAME), "m").alias("node"))
     nodes = number_nodes.unionByName(name_nodes).distinct()

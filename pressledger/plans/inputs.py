@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressledger.operators.joins import fits_broadcast
-from pressledger.sources.tables import read_table, table_path
+from pressledger.sources.tables import ORDER_COLUMN, read_table, table_path
 
 # The as-of date the published reports are reproducible against; jobs may pass another.
 DEFAULT_AS_OF = _dt.date(2025, 9, 17)
@@ -19,10 +20,20 @@ FACT_TABLES = ("market_job_lines", "order_lines", "insert_lines")
 # session do not re-count the same stored lookup.
 _SMALL_CACHE: dict[tuple[str, str], bool] = {}
 _SPREAD_CACHE: dict[tuple, bool] = {}
+# Stored tables already opened in this application (schema read once per path).
+_READ_CACHE: dict[tuple[str, str], DataFrame] = {}
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored table, opened once per application and path."""
+    key = (spark.sparkContext.applicationId, table_path(data_dir, name))
+    if key not in _READ_CACHE:
+        _READ_CACHE[key] = read_table(spark, data_dir, name)
+    return _READ_CACHE[key]
 
 
 # Below this many rows a single-task scan is cheaper than redistributing it.
-SPREAD_MIN_ROWS = 100_000
+SPREAD_MIN_ROWS = 10_000
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
@@ -39,7 +50,9 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     if not files or key not in _SPREAD_CACHE:
         few_splits = df.rdd.getNumPartitions() < cores
         _SPREAD_CACHE[key] = few_splits and df.limit(SPREAD_MIN_ROWS).count() >= SPREAD_MIN_ROWS
-    return df.repartition(cores) if _SPREAD_CACHE[key] else df
+    # Hash on the unique source row number: even, deterministic on retry, and
+    # without the sort a round-robin repartition needs for determinism.
+    return df.repartition(cores, F.col(ORDER_COLUMN)) if _SPREAD_CACHE[key] else df
 
 
 class Inputs:
@@ -53,7 +66,7 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = read_table(self.spark, self.data_dir, name)
+            df = open_table(self.spark, self.data_dir, name)
             if name in FACT_TABLES:
                 df = spread(df, self.spark)
             self._tables[name] = df
@@ -63,5 +76,5 @@ class Inputs:
         """True when the stored lookup is small enough to broadcast (a footer-only count)."""
         key = (self.spark.sparkContext.applicationId, table_path(self.data_dir, name))
         if key not in _SMALL_CACHE:
-            _SMALL_CACHE[key] = fits_broadcast(read_table(self.spark, self.data_dir, name))
+            _SMALL_CACHE[key] = fits_broadcast(open_table(self.spark, self.data_dir, name))
         return _SMALL_CACHE[key]
