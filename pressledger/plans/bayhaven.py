@@ -112,7 +112,7 @@ def bayhaven_insert_strategic_flags(spark: SparkSession, data_dir: str) -> DataF
 
 _NULL_TOKENS_SQL = Q.csv_null("COLUMNS(* EXCLUDE (src_row))")
 
-BAYHAVEN_INSERT_REPORT_SQL = f"""
+INSERT_STEPS_SQL = f"""
 WITH read AS (SELECT {_NULL_TOKENS_SQL}, src_row FROM insert_lines),
 keyed AS (
   SELECT *, nullif({Q.canonical_order_id('OrderURN')}, '') AS order_key,
@@ -149,8 +149,43 @@ credited AS (
   SELECT a.*, CASE WHEN flag0 = 1 THEN coalesce(asp, nsp, OperatorName) ELSE OperatorName END AS op1,
          l.key IS NOT NULL AS hit, l.sp AS osp
   FROM accounts a LEFT JOIN listed l ON {Q.fold(Q.strip('a.OrderURN'))} = l.key)
+"""
+
+BAYHAVEN_INSERT_REPORT_SQL = INSERT_STEPS_SQL + """
 SELECT * EXCLUDE (lineitem_id, Original_Sold_Amount, order_key, flag, flag0, asp, nsp, op1, hit, osp, src_row)
        REPLACE (CASE WHEN hit AND flag0 <> 1 AND osp IS NOT NULL THEN osp ELSE op1 END AS OperatorName),
        CASE WHEN hit THEN 1 ELSE flag0 END AS Strategic_Flag, src_row
 FROM credited
 """
+
+INSERT_LINES_READ_SQL = INSERT_STEPS_SQL + """
+SELECT * FROM read
+"""
+
+INSERT_FLAG_RESOLUTION_SQL = INSERT_STEPS_SQL + """
+SELECT * EXCLUDE (order_key, flag) FROM fixed
+"""
+
+INSERT_STRATEGIC_FLAGS_SQL = INSERT_STEPS_SQL + """
+SELECT * EXCLUDE (order_key, flag, flag0, asp, nsp, op1, hit, osp)
+       REPLACE (CASE WHEN hit AND flag0 <> 1 AND osp IS NOT NULL THEN osp ELSE op1 END AS OperatorName),
+       CASE WHEN hit THEN 1 ELSE flag0 END AS Strategic_Flag
+FROM credited
+"""
+
+OPERATOR_CREDIT_CHANGES_SQL = INSERT_STEPS_SQL + """
+, final AS (
+  SELECT src_row, OperatorName AS before, op1,
+         CASE WHEN hit AND flag0 <> 1 AND osp IS NOT NULL THEN osp ELSE op1 END AS after FROM credited)
+SELECT src_row, before, after, CASE WHEN after IS DISTINCT FROM op1 THEN 'order' ELSE 'account' END AS source
+FROM final WHERE before IS DISTINCT FROM after
+"""
+
+UNRESOLVED_IMMIGRATION_CONFLICTS_SQL = INSERT_STEPS_SQL + f"""
+, rekeyed AS (
+  SELECT src_row, order_key, OrderURN, ImmigrationAD,
+         CASE WHEN upper({Q.strip('ImmigrationAD')}) IN ('', 'NAN') THEN NULL ELSE upper({Q.strip('ImmigrationAD')}) END AS f2
+  FROM fixed),
+still AS (SELECT order_key FROM rekeyed WHERE order_key IS NOT NULL GROUP BY 1 HAVING count(DISTINCT f2) >= 2)
+SELECT src_row, order_key, OrderURN, ImmigrationAD FROM rekeyed WHERE order_key IN (SELECT order_key FROM still)
+"""

@@ -317,7 +317,7 @@ def _period_dates_sql() -> str:
 
 _POOL_NAMES_SQL = ", ".join("'" + n.replace("'", "''") + "'" for n in POOL_SECTION_REPS)
 
-NORTHFIELD_JOB_REPORT_SQL = f"""
+JOB_STEPS_SQL = f"""
 WITH jobs AS ({JOB_REVENUE_ROLLUP_SQL}),
 agents AS (
   SELECT DISTINCT {Q.fold(Q.strip('Agent_Names'))} AS agent_key FROM agent_roster
@@ -367,6 +367,9 @@ flagged AS (
   LEFT JOIN orders o ON {Q.fold(Q.strip('p."Job Number +"'))} = o.key
   LEFT JOIN welcome w ON {Q.fold(Q.strip('p."Job Number +"'))} = w.key
   LEFT JOIN calendar c ON {Q.key_fold_numeric('CAST(p.Period_No AS VARCHAR)')} = c.period_key)
+"""
+
+NORTHFIELD_JOB_REPORT_SQL = JOB_STEPS_SQL + """
 SELECT Job_Number, "Sum of 'Revenue'", Year, Period_No, "Job Number +", Child_Acct_No, Inches, Ad_Type, Section,
        Class_Code, WoRev_Bill_Cycle, Child_Acct_Name, First_Issue_Date,
        CASE WHEN pool_hit THEN 'Pool, Pool' ELSE rep1 END AS Full_Name_LF,
@@ -376,3 +379,79 @@ SELECT Job_Number, "Sum of 'Revenue'", Year, Period_No, "Job Number +", Child_Ac
        wb AS "Welcome Back", revenue_date AS "Revenue Date"
 FROM flagged
 """
+
+_JOB_COLUMNS = (
+    "Year, Period_No, Child_Acct_No, Inches, Ad_Type, Section, Class_Code, WoRev_Bill_Cycle, Child_Acct_Name, "
+    "First_Issue_Date, Business_Unit_GL, GL_LOB_L1, Pub, Revenue, src_row, \"Job Number +\", Market, Job_Number, "
+    "\"Sum of 'Revenue'\", \"Count of matches\""
+)
+
+JOB_REP_TAGS_SQL = JOB_STEPS_SQL + f"""
+SELECT {_JOB_COLUMNS}, Full_Name_LF, tag0 AS "MSP/non-MSP" FROM flagged
+"""
+
+JOB_PLACEHOLDER_REPS_SQL = JOB_STEPS_SQL + f"""
+SELECT {_JOB_COLUMNS}, CASE WHEN pool_hit THEN 'Pool, Pool' ELSE rep1 END AS Full_Name_LF,
+       CASE WHEN pool_hit THEN 'Non-MSP' ELSE tag1 END AS "MSP/non-MSP"
+FROM flagged
+"""
+
+JOB_STRATEGIC_FLAGS_SQL = JOB_STEPS_SQL + f"""
+SELECT {_JOB_COLUMNS}, CASE WHEN pool_hit THEN 'Pool, Pool' ELSE rep1 END AS Full_Name_LF,
+       CASE WHEN pool_hit THEN 'Non-MSP' ELSE tag1 END AS "MSP/non-MSP",
+       CASE WHEN listed THEN 1 WHEN legal THEN 0 ELSE f0 END AS "Verified Strategic"
+FROM flagged
+"""
+
+LEGAL_AD_FLAG_CHANGES_SQL = JOB_STEPS_SQL + """
+SELECT Job_Number, Ad_Type, listed AS reflagged FROM flagged WHERE f0 = 1 AND coalesce(strpos(""" + Q.fold("Ad_Type") + """, 'legal') > 0, false)
+"""
+
+EXPIRED_STRATEGIC_MATCHES_SQL = JOB_STEPS_SQL + f"""
+, matched AS (
+  SELECT p.Job_Number, p.First_Issue_Date,
+         CASE WHEN acct.key IS NOT NULL THEN 'account' WHEN nm.key IS NOT NULL THEN 'name' END AS matched_by,
+         coalesce(acct.end_date, nm.end_date) AS end_date
+  FROM jobs p
+  LEFT JOIN acct ON {Q.key_fold_numeric('p.Child_Acct_No')} = acct.key
+  LEFT JOIN nm ON {Q.key_fold_numeric('p.Child_Acct_Name')} = nm.key)
+SELECT Job_Number, matched_by, end_date, First_Issue_Date FROM matched
+WHERE matched_by IS NOT NULL AND (First_Issue_Date IS NULL OR CAST(First_Issue_Date AS TIMESTAMP) >= end_date)
+"""
+
+PLACEHOLDER_REVENUE_EXPOSURE_SQL = JOB_STEPS_SQL + f"""
+SELECT 'before' AS stage, count(*) FILTER (WHERE placeholder) AS placeholder_jobs,
+       CAST(coalesce(sum("Sum of 'Revenue'") FILTER (WHERE placeholder), 0) AS DECIMAL(18,4)) AS placeholder_revenue,
+       CAST(coalesce(sum("Sum of 'Revenue'"), 0) AS DECIMAL(18,4)) AS total_revenue
+FROM flagged
+UNION ALL
+SELECT 'after', count(*) FILTER (WHERE held),
+       CAST(coalesce(sum("Sum of 'Revenue'") FILTER (WHERE held), 0) AS DECIMAL(18,4)),
+       CAST(coalesce(sum("Sum of 'Revenue'"), 0) AS DECIMAL(18,4))
+FROM (SELECT *, coalesce({Q.fold(Q.strip("CASE WHEN pool_hit THEN 'Pool, Pool' ELSE rep1 END"))}
+                         IN ('assigned, not', 'pool, pool'), false) AS held FROM flagged)
+"""
+
+UNMATCHED_REFERENCE_JOBS_SQL = f"""
+WITH jobs AS ({JOB_REVENUE_ROLLUP_SQL})
+SELECT src_row, Job_No, MSP_Agent FROM unassigned_jobs u
+WHERE Job_No IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM jobs j WHERE j."Job Number +" = {Q.strip('u.Job_No')})
+"""
+
+MSP_REVENUE_SHARE_BY_PUB_SQL = f"""
+WITH r AS ({NORTHFIELD_JOB_REPORT_SQL})
+SELECT upper({Q.strip('Pub')}) AS pub_key, CAST(sum("Sum of 'Revenue'") AS DECIMAL(18,4)) AS total,
+       CAST(coalesce(sum("Sum of 'Revenue'") FILTER (WHERE "MSP/non-MSP" = 'MSP'), 0) AS DECIMAL(18,4)) AS msp,
+       CASE WHEN sum("Sum of 'Revenue'") <> 0
+            THEN CAST(coalesce(sum("Sum of 'Revenue'") FILTER (WHERE "MSP/non-MSP" = 'MSP'), 0) AS DOUBLE)
+                 / CAST(sum("Sum of 'Revenue'") AS DOUBLE) END AS share
+FROM r GROUP BY 1
+"""
+
+REPORT_PARTITION_PUBLISH_SQL = f"""
+WITH r AS ({NORTHFIELD_JOB_REPORT_SQL})
+SELECT 'Northfield' AS partner, Period_No AS period, count(*) AS rows,
+       CAST(sum("Sum of 'Revenue'") AS DECIMAL(18,4)) AS revenue
+FROM r GROUP BY Period_No
+"""

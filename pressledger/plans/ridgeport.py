@@ -137,7 +137,7 @@ _CARRIED = (
     "Discount", "Agency_Comm", "Pct_Disc", "src_row",
 )
 
-RIDGEPORT_ORDER_REPORT_SQL = f"""
+ORDER_STEPS_SQL = f"""
 WITH typed AS (
   SELECT * REPLACE ({Q.date('Publication_Date')} AS Publication_Date),
          coalesce(CAST(Net AS DECIMAL(18,4)), 0::DECIMAL(18,4)) AS amount
@@ -161,16 +161,33 @@ welcome AS (
 categories AS (
   SELECT section_key, arg_min_null(Ad_Category, src_row) AS category FROM (
     SELECT {Q.key_fold('Class_Code_In_Client_Data')} AS section_key, Ad_Category, src_row FROM section_classes)
-  WHERE section_key IS NOT NULL GROUP BY 1)
-SELECT o.Order_No, o."Sum of 'Net'", o.Booking_Person, o.Pat, o.Publication_Date, o.Media, o.Section,
-       coalesce(c.category, 'Other') AS MSP, o.Customer, o.Ad_No, o.Order_No AS "Order # +", o.Gross, o.Extra,
-       o.Discount, o.Agency_Comm, o.Pct_Disc, o."Count of matches", '9/1/25' AS "Revenue Date",
-       CASE WHEN CAST(o.Publication_Date AS TIMESTAMP) < w.end_date THEN 1 ELSE 0 END AS "WB 3-6",
-       CASE WHEN l.key IS NOT NULL THEN 1
-            WHEN CAST(o.Publication_Date AS TIMESTAMP) < n.end_date THEN 1 ELSE 0 END AS "Verified Strategic"
-FROM orders o
-LEFT JOIN names n ON {Q.key_fold_numeric('o.Customer')} = n.key
-LEFT JOIN listed l ON {Q.fold(Q.strip('CAST(o.Order_No AS VARCHAR)'))} = l.key
-LEFT JOIN welcome w ON {Q.fold(Q.strip('CAST(o.Order_No AS VARCHAR)'))} = w.key
-LEFT JOIN categories c ON {Q.key_fold('o.Section')} = c.section_key
+  WHERE section_key IS NOT NULL GROUP BY 1),
+tagged AS (
+  SELECT o.*, coalesce(c.category, 'Other') AS MSP, o.Order_No AS "Order # +",
+         CASE WHEN CAST(o.Publication_Date AS TIMESTAMP) < w.end_date THEN 1 ELSE 0 END AS "WB 3-6",
+         CASE WHEN l.key IS NOT NULL THEN 1
+              WHEN CAST(o.Publication_Date AS TIMESTAMP) < n.end_date THEN 1 ELSE 0 END AS "Verified Strategic"
+  FROM orders o
+  LEFT JOIN names n ON {Q.key_fold_numeric('o.Customer')} = n.key
+  LEFT JOIN listed l ON {Q.fold(Q.strip('CAST(o.Order_No AS VARCHAR)'))} = l.key
+  LEFT JOIN welcome w ON {Q.fold(Q.strip('CAST(o.Order_No AS VARCHAR)'))} = w.key
+  LEFT JOIN categories c ON {Q.key_fold('o.Section')} = c.section_key)
+"""
+
+ORDER_SECTION_CATEGORY_SQL = ORDER_STEPS_SQL + """
+SELECT * FROM tagged
+"""
+
+RIDGEPORT_ORDER_REPORT_SQL = ORDER_STEPS_SQL + """
+SELECT Order_No, "Sum of 'Net'", Booking_Person, Pat, Publication_Date, Media, Section, MSP, Customer, Ad_No,
+       "Order # +", Gross, Extra, Discount, Agency_Comm, Pct_Disc, "Count of matches", '9/1/25' AS "Revenue Date",
+       "WB 3-6", "Verified Strategic"
+FROM tagged
+"""
+
+SECTION_REVENUE_BY_CATEGORY_SQL = ORDER_STEPS_SQL + """
+SELECT MSP, CAST(date_trunc('month', Publication_Date) AS DATE) AS month, count(*) AS orders,
+       CAST(sum("Sum of 'Net'") AS DECIMAL(18,4)) AS net,
+       CAST(coalesce(sum("Sum of 'Net'") FILTER (WHERE "Verified Strategic" = 1), 0) AS DECIMAL(18,4)) AS strategic_net
+FROM tagged GROUP BY 1, 2
 """
