@@ -52,8 +52,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both a centre (smaller end) and a leaf (larger end)."""
-    return edges.select(F.col("a").alias("n")).join(edges.select(F.col("b").alias("n")), "n", "left_semi").isEmpty()
+    """True when every component is a star around its smallest node.
+
+    That holds when no node is both a centre (smaller end) and a leaf
+    (larger end) and no leaf hangs off two centres.
+    """
+    shared_leaf = edges.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.col("b").alias("n"))
+    centre_and_leaf = edges.select(F.col("a").alias("n")).join(edges.select(F.col("b").alias("n")), "n", "left_semi")
+    return shared_leaf.unionByName(centre_and_leaf).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -387,3 +387,39 @@ FROM listed l LEFT JOIN facts f ON f.partner = l.partner AND f.key = l.key
 WHERE l.key IS NOT NULL
 GROUP BY 1, 2
 """
+
+_TEXT_UNPIVOT = "SELECT * FROM ({source}) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))"
+
+COLUMN_TYPE_PROFILE_SQL = f"""
+WITH cells AS (
+  SELECT 'market_job_lines' AS table_name, * FROM (
+    {_TEXT_UNPIVOT.format(source='SELECT * EXCLUDE (src_row) FROM market_job_lines')})
+  UNION ALL
+  SELECT 'order_lines', * FROM (
+    {_TEXT_UNPIVOT.format(source='SELECT Booking_Person, Pat, Publication_Date, Media, Section, Customer FROM order_lines')})
+  UNION ALL
+  SELECT 'insert_lines', * FROM (
+    {_TEXT_UNPIVOT.format(source='SELECT ' + Q.csv_null('COLUMNS(* EXCLUDE (src_row))') + ' FROM insert_lines')})),
+counted AS (
+  SELECT table_name, column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+         count(*) FILTER (WHERE regexp_full_match({Q.strip('value')}, '[+-]?\\d+')) AS whole,
+         count(*) FILTER (WHERE regexp_full_match({Q.strip('value')}, '{Q.DECIMAL_OR_SCIENTIFIC}')) AS number,
+         count(*) FILTER (WHERE lower({Q.strip('value')}) IN ('true', 'false')) AS boolean
+  FROM cells GROUP BY 1, 2)
+SELECT table_name, column_name, rows, nulls,
+       CASE WHEN rows - nulls = 0 THEN 'float'
+            WHEN whole = rows - nulls AND nulls = 0 THEN 'int'
+            WHEN number = rows - nulls THEN 'float'
+            WHEN boolean = rows - nulls THEN 'bool' ELSE 'str' END AS label
+FROM counted
+UNION ALL
+SELECT 'order_lines', name, n, nulls, label FROM (
+  SELECT 'Ad_No' AS name, count(*) AS n, count(*) FILTER (WHERE Ad_No IS NULL) AS nulls, 'int' AS label FROM order_lines
+  UNION ALL SELECT 'Order_No', count(*), count(*) FILTER (WHERE Order_No IS NULL), 'int' FROM order_lines
+  UNION ALL SELECT 'Gross', count(*), count(*) FILTER (WHERE Gross IS NULL), 'float' FROM order_lines
+  UNION ALL SELECT 'Extra', count(*), count(*) FILTER (WHERE Extra IS NULL), 'float' FROM order_lines
+  UNION ALL SELECT 'Discount', count(*), count(*) FILTER (WHERE Discount IS NULL), 'float' FROM order_lines
+  UNION ALL SELECT 'Agency_Comm', count(*), count(*) FILTER (WHERE Agency_Comm IS NULL), 'float' FROM order_lines
+  UNION ALL SELECT 'Net', count(*), count(*) FILTER (WHERE Net IS NULL), 'float' FROM order_lines
+  UNION ALL SELECT 'Pct_Disc', count(*), count(*) FILTER (WHERE Pct_Disc IS NULL), 'float' FROM order_lines)
+"""

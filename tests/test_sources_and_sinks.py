@@ -159,3 +159,15 @@ def test_tagging_preserves_rows_and_repartitioning_does_not_change_results(spark
     a = sorted(map(lambda r: tuple(map(str, r)), N.job_report(inputs).collect()))
     b = sorted(map(lambda r: tuple(map(str, r)), N.job_report(shuffled).collect()))
     assert a == b
+
+
+def test_connected_components_join_stars_that_share_a_leaf(spark):
+    # Two numbers share one name: a single group even though each edge alone looks like a star.
+    edges = [("0a", "1x"), ("0b", "1x"), ("0c", "1y")]
+    nodes = ["0a", "0b", "0c", "1x", "1y"]
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame(edges, "a string, b string"),
+    )
+    assert {r["node"]: r["component"] for r in got.collect()} == {
+        "0a": "0a", "0b": "0a", "1x": "0a", "0c": "0c", "1y": "0c"}
