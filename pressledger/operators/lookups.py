@@ -52,6 +52,28 @@ def for_partner(df: DataFrame, column: str, partner: str) -> DataFrame:
 _USABLE: set[tuple] = set()
 
 
+def require_rows_together(checks: list[tuple[DataFrame, str]]) -> None:
+    """``require_rows`` for several lookups in one Spark job (a union of one-row probes)."""
+    pending = []
+    for df, what in checks:
+        files = tuple(sorted(df.inputFiles()))
+        key = (df.sparkSession.sparkContext.applicationId, what, files)
+        if not (files and key in _USABLE):
+            pending.append((df, what, files, key))
+    if not pending:
+        return
+    probe = None
+    for i, (df, *_rest) in enumerate(pending):
+        part = df.limit(1).select(F.lit(i).alias("probe"))
+        probe = part if probe is None else probe.unionByName(part)
+    found = {row["probe"] for row in probe.collect()}
+    for i, (_df, what, files, key) in enumerate(pending):
+        if i not in found:
+            raise ValueError(f"{what} has no usable rows")
+        if files:
+            _USABLE.add(key)
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when a lookup has no usable row (one cheap probe of a small list)."""
     files = tuple(sorted(df.inputFiles()))
@@ -142,16 +164,12 @@ def strategic_order_keys(orders: DataFrame, partner: str) -> DataFrame:
     )
 
 
-def welcome_back_end_dates(welcome: DataFrame, partner: str, *, check: bool = True) -> DataFrame:
-    """One end date per order key for ``partner``: that of the first usable row.
-
-    Rows with an unreadable date are removed before choosing. The key is the
-    folded, stripped text (``.0`` kept); rows without an order number give none.
-    """
+def welcome_back_usable(welcome: DataFrame, partner: str) -> DataFrame:
+    """Welcome-back rows usable for ``partner``: named in Company, readable end date."""
     require_columns(
         welcome, ["Company", "Order_Number", "Welcome_Back_End_Date", ORDER_COLUMN], "welcome-back list"
     )
-    usable = (
+    return (
         for_partner(welcome, "Company", partner)
         .select(
             fold(strip("Order_Number")).alias("order_key"),
@@ -160,6 +178,15 @@ def welcome_back_end_dates(welcome: DataFrame, partner: str, *, check: bool = Tr
         )
         .where(F.col("end_date").isNotNull())
     )
+
+
+def welcome_back_end_dates(welcome: DataFrame, partner: str, *, check: bool = True) -> DataFrame:
+    """One end date per order key for ``partner``: that of the first usable row.
+
+    Rows with an unreadable date are removed before choosing. The key is the
+    folded, stripped text (``.0`` kept); rows without an order number give none.
+    """
+    usable = welcome_back_usable(welcome, partner)
     if check:
         require_rows(usable, f"welcome-back list for {partner}")
     return (
@@ -237,6 +264,16 @@ def _calendar_columns(calendar: DataFrame, partner: str) -> tuple[str, str]:
     return period, date_col
 
 
+def calendar_usable(calendar: DataFrame, partner: str) -> DataFrame:
+    """Calendar rows with a period key and a readable date for ``partner``."""
+    period, date_col = _calendar_columns(calendar, partner)
+    return calendar.select(
+        key_fold_numeric(F.col(f"`{period}`")).alias("period_key"),
+        parse_timestamp(F.col(f"`{date_col}`")).alias("cal_date"),
+        ORDER_COLUMN,
+    ).where(F.col("period_key").isNotNull() & F.col("cal_date").isNotNull())
+
+
 def period_revenue_dates(
     calendar: DataFrame, partner: str, as_of: _dt.date, *, check: bool = True
 ) -> DataFrame:
@@ -244,12 +281,7 @@ def period_revenue_dates(
 
     The last usable calendar row per period wins. Dates print as ``M/d/yy``.
     """
-    period, date_col = _calendar_columns(calendar, partner)
-    usable = calendar.select(
-        key_fold_numeric(F.col(f"`{period}`")).alias("period_key"),
-        parse_timestamp(F.col(f"`{date_col}`")).alias("cal_date"),
-        ORDER_COLUMN,
-    ).where(F.col("period_key").isNotNull() & F.col("cal_date").isNotNull())
+    usable = calendar_usable(calendar, partner)
     if check:
         require_rows(usable, "revenue calendar")
     chosen = last_per_key(usable, ["period_key"])

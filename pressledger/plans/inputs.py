@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressledger.operators.joins import fits_broadcast
+from pressledger.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 from pressledger.sources.tables import ORDER_COLUMN, read_table, table_path
 
 # The as-of date the published reports are reproducible against; jobs may pass another.
@@ -72,6 +72,20 @@ class Inputs:
             self._tables[name] = df
         return self._tables[name]
 
+    def prove_small(self, names) -> None:
+        """Size-check several stored lookups in one Spark job (a union of bounded counts)."""
+        app = self.spark.sparkContext.applicationId
+        todo = [n for n in names if (app, table_path(self.data_dir, n)) not in _SMALL_CACHE]
+        if not todo:
+            return
+        counts = None
+        for n in todo:
+            part = open_table(self.spark, self.data_dir, n).limit(MAX_BROADCAST_ROWS + 1).groupBy().count()
+            part = part.select(F.lit(n).alias("name"), F.col("count"))
+            counts = part if counts is None else counts.unionByName(part)
+        for row in counts.collect():
+            _SMALL_CACHE[(app, table_path(self.data_dir, row["name"]))] = row["count"] <= MAX_BROADCAST_ROWS
+
     def small(self, name: str) -> bool:
         """True when the stored lookup is small enough to broadcast (a footer-only count)."""
         key = (self.spark.sparkContext.applicationId, table_path(self.data_dir, name))

@@ -145,6 +145,22 @@ def job_totals_before_filter(inputs: Inputs) -> DataFrame:
     return rollup_first_sum_count(keyed, group_column="Job_Number", value_column=TOTAL, order=order, carry=carry)
 
 
+LOOKUPS = ("pub_markets", "agent_roster", "unassigned_jobs", "strategic_accounts", "strategic_orders", "welcome_back_orders")
+
+
+def check_lookups(inputs: Inputs) -> None:
+    """Size-check the lookups and prove the dated lists usable, in two small Spark jobs."""
+    inputs.prove_small(LOOKUPS)
+    L.require_rows_together(
+        [
+            (L.partner_strategic_accounts(inputs["strategic_accounts"], PARTNER, check=False),
+             f"strategic account list for {PARTNER}"),
+            (L.welcome_back_usable(inputs["welcome_back_orders"], PARTNER), f"welcome-back list for {PARTNER}"),
+            (L.calendar_usable(inputs["revenue_calendar"], PARTNER), "revenue calendar"),
+        ]
+    )
+
+
 def job_revenue_rollup(inputs: Inputs) -> DataFrame:
     """Job table of the report: composite key in ``Job_Number``, bare number in
     ``Job Number +``, jobs whose total is exactly zero dropped."""
@@ -234,6 +250,7 @@ def job_report_unprojected(inputs: Inputs) -> DataFrame:
 
 def job_report(inputs: Inputs) -> DataFrame:
     """The published Northfield report, in its fixed column order."""
+    check_lookups(inputs)
     return project_layout(job_report_unprojected(inputs), REPORT_LAYOUT)
 
 

@@ -105,8 +105,24 @@ def order_section_category(inputs: Inputs, *, validate: bool = True) -> DataFram
     )
 
 
+LOOKUPS = ("strategic_accounts", "strategic_orders", "welcome_back_orders", "section_classes")
+
+
+def check_lookups(inputs: Inputs) -> None:
+    """Size-check the lookups and prove the dated lists usable, in two small Spark jobs."""
+    inputs.prove_small(LOOKUPS)
+    L.require_rows_together(
+        [
+            (L.partner_strategic_accounts(inputs["strategic_accounts"], PARTNER, check=False),
+             f"strategic account list for {PARTNER}"),
+            (L.welcome_back_usable(inputs["welcome_back_orders"], PARTNER), f"welcome-back list for {PARTNER}"),
+        ]
+    )
+
+
 def order_report(inputs: Inputs, *, validate: bool = True) -> DataFrame:
     """The published Ridgeport report, in its fixed column order."""
+    check_lookups(inputs)
     orders = T.stamp_month_start(order_section_category(inputs, validate=validate), inputs.as_of, output_column=REVENUE_DATE)
     return project_layout(orders, REPORT_LAYOUT)
 
