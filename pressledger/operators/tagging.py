@@ -227,14 +227,16 @@ def tag_welcome_back(
 
 
 def attach_revenue_date(
-    facts: DataFrame, period_dates: DataFrame, *, period_column: str, output_column: str
+    facts: DataFrame, period_dates: DataFrame, *, period_column: str, output_column: str, small: bool = True
 ) -> DataFrame:
     """Revenue date text from the calendar by billing period; an unknown period gives null.
 
-    The calendar has one row per period (a dozen rows), so it is broadcast.
+    The calendar holds one row per period; it is broadcast when proven small.
     """
     require_columns(facts, [period_column], "facts")
-    side = F.broadcast(period_dates.select(F.col("period_key").alias("_pk"), F.col("revenue_date").alias("_rd")))
+    side = maybe_broadcast(
+        period_dates.select(F.col("period_key").alias("_pk"), F.col("revenue_date").alias("_rd")), small
+    )
     out = facts.join(side, key_fold_numeric(_c(period_column).cast("string")) == F.col("_pk"), "left")
     return out.withColumn(output_column, F.col("_rd")).drop("_pk", "_rd")
 

@@ -170,7 +170,9 @@ def job_revenue_rollup(inputs: Inputs) -> DataFrame:
 def job_rep_tags(inputs: Inputs) -> DataFrame:
     """Jobs tagged ``MSP`` when the rep is a listed Northfield agent."""
     agents = L.partner_agent_keys(inputs["agent_roster"], PARTNER)
-    return T.tag_rep_membership(job_revenue_rollup(inputs), agents, rep_column=REP, output_column=REP_TAG)
+    return T.tag_rep_membership(
+        job_revenue_rollup(inputs), agents, rep_column=REP, output_column=REP_TAG, small=inputs.small("agent_roster")
+    )
 
 
 def job_placeholder_reps(inputs: Inputs) -> DataFrame:
@@ -245,6 +247,7 @@ def job_report_unprojected(inputs: Inputs) -> DataFrame:
         L.period_revenue_dates(inputs["revenue_calendar"], PARTNER, inputs.as_of),
         period_column="Period_No",
         output_column=REVENUE_DATE,
+        small=inputs.small("revenue_calendar"),
     )
 
 

@@ -15,6 +15,7 @@ from pressledger.functions.numbers import DECIMAL_OR_SCIENTIFIC, is_number
 from pressledger.functions.text import fold, key_fold_numeric, key_strip, strip
 from pressledger.operators import lookups as L
 from pressledger.operators import tagging as TG
+from pressledger.operators.joins import maybe_broadcast
 from pressledger.plans import bayhaven as B
 from pressledger.plans import northfield as N
 from pressledger.plans import ridgeport as R
@@ -213,9 +214,9 @@ def lookup_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- match diagnostics
 
 
-def _order_hits(df: DataFrame, order_column: str, keys: DataFrame, name: str) -> DataFrame:
-    side = keys.select(F.col("order_key").alias(name)).distinct()
-    return df.join(F.broadcast(side), fold(strip(F.col(f"`{order_column}`").cast("string"))) == F.col(name), "left")
+def _order_hits(df: DataFrame, order_column: str, keys: DataFrame, name: str, small: bool) -> DataFrame:
+    side = maybe_broadcast(keys.select(F.col("order_key").alias(name)).distinct(), small)
+    return df.join(side, fold(strip(F.col(f"`{order_column}`").cast("string"))) == F.col(name), "left")
 
 
 def _step_counts(partner: str, table: DataFrame, steps: list[tuple[str, F.Column, F.Column, F.Column]]) -> DataFrame:
@@ -247,6 +248,7 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = Inputs(spark, data_dir)
     sa, so, wb = inputs["strategic_accounts"], inputs["strategic_orders"], inputs["welcome_back_orders"]
     every = F.lit(True)
+    sa_small, so_small, wb_small = (inputs.small(n) for n in ("strategic_accounts", "strategic_orders", "welcome_back_orders"))
 
     def hit(name: str) -> F.Column:
         return F.col(name).isNotNull()
@@ -254,14 +256,14 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
     # Northfield: the report with every audit column, then one aggregate.
     north = TG.tag_welcome_back(
         N.job_strategic_audit(inputs), L.welcome_back_end_dates(wb, L.NORTHFIELD),
-        order_column=N.BARE_JOB, date_column="First_Issue_Date", output_column=N.WELCOME,
+        order_column=N.BARE_JOB, date_column="First_Issue_Date", output_column=N.WELCOME, small=wb_small,
     )
     north = TG.attach_revenue_date(
         north, L.period_revenue_dates(inputs["revenue_calendar"], L.NORTHFIELD, inputs.as_of),
-        period_column="Period_No", output_column=N.REVENUE_DATE,
+        period_column="Period_No", output_column=N.REVENUE_DATE, small=inputs.small("revenue_calendar"),
     )
-    north = _order_hits(north, N.BARE_JOB, L.strategic_order_keys(so, L.NORTHFIELD), "_order_hit")
-    north = _order_hits(north, N.BARE_JOB, L.welcome_back_end_dates(wb, L.NORTHFIELD, check=False), "_welcome_hit")
+    north = _order_hits(north, N.BARE_JOB, L.strategic_order_keys(so, L.NORTHFIELD), "_order_hit", so_small)
+    north = _order_hits(north, N.BARE_JOB, L.welcome_back_end_dates(wb, L.NORTHFIELD, check=False), "_welcome_hit", wb_small)
     dated = F.col(f"`{N.REVENUE_DATE}`").isNotNull()
     north_counts = _step_counts(L.NORTHFIELD, north, [
         ("accounts", every, hit("_matched_by"), F.col("_account_flag") == 1),
@@ -271,7 +273,8 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
     ])
     placeholders = N.job_rep_tags(inputs).where(TG.is_placeholder_rep(F.col(N.REP)))
     agents = L.unassigned_job_agents(inputs["unassigned_jobs"]).select(F.col("job_key").alias("_agent_hit"))
-    placeholders = placeholders.join(F.broadcast(agents), key_strip(F.col(f"`{N.BARE_JOB}`")) == F.col("_agent_hit"), "left")
+    agents = maybe_broadcast(agents, inputs.small("unassigned_jobs"))
+    placeholders = placeholders.join(agents, key_strip(F.col(f"`{N.BARE_JOB}`")) == F.col("_agent_hit"), "left")
     placeholder_counts = _step_counts(L.NORTHFIELD, placeholders, [
         ("placeholders", every, hit("_agent_hit"), hit("_agent_hit")),
     ])
@@ -281,14 +284,17 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
         R.order_revenue_rollup(inputs),
         L.strategic_account_keys(L.partner_strategic_accounts(sa, L.RIDGEPORT)),
         key_pairs=[("Customer", "name")], date_column="Publication_Date", output_column="_account_flag", keep_match=True,
+        small=sa_small,
     ).withColumn(R.FLAG, F.col("_account_flag"))
-    ridge = TG.enforce_strategic_orders(ridge, L.strategic_order_keys(so, L.RIDGEPORT), order_column="Order_No", flag_column=R.FLAG)
+    ridge = TG.enforce_strategic_orders(
+        ridge, L.strategic_order_keys(so, L.RIDGEPORT), order_column="Order_No", flag_column=R.FLAG, small=so_small
+    )
     ridge = TG.tag_welcome_back(
         ridge, L.welcome_back_end_dates(wb, L.RIDGEPORT), order_column="Order_No",
-        date_column="Publication_Date", output_column=R.WELCOME,
+        date_column="Publication_Date", output_column=R.WELCOME, small=wb_small,
     )
-    ridge = _order_hits(ridge, "Order_No", L.strategic_order_keys(so, L.RIDGEPORT), "_order_hit")
-    ridge = _order_hits(ridge, "Order_No", L.welcome_back_end_dates(wb, L.RIDGEPORT, check=False), "_welcome_hit")
+    ridge = _order_hits(ridge, "Order_No", L.strategic_order_keys(so, L.RIDGEPORT), "_order_hit", so_small)
+    ridge = _order_hits(ridge, "Order_No", L.welcome_back_end_dates(wb, L.RIDGEPORT, check=False), "_welcome_hit", wb_small)
     ridge_counts = _step_counts(L.RIDGEPORT, ridge, [
         ("accounts", every, hit("_matched_by"), F.col("_account_flag") == 1),
         ("orders", every, hit("_order_hit"), F.col(f"`{R.FLAG}`") == 1),
@@ -300,10 +306,12 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
         B.insert_flag_resolution(inputs),
         L.strategic_account_keys(L.partner_strategic_accounts(sa, L.BAYHAVEN)),
         key_pairs=[("CustomerURN", "account"), ("Customer_Name", "name")], date_column="Insert_Date",
-        output_column="_account_flag", keep_match=True,
+        output_column="_account_flag", keep_match=True, small=sa_small,
     ).withColumn(B.FLAG, F.col("_account_flag"))
-    bay = TG.enforce_strategic_orders(bay, L.strategic_order_keys(so, L.BAYHAVEN), order_column="OrderURN", flag_column=B.FLAG)
-    bay = _order_hits(bay, "OrderURN", L.strategic_order_keys(so, L.BAYHAVEN), "_order_hit")
+    bay = TG.enforce_strategic_orders(
+        bay, L.strategic_order_keys(so, L.BAYHAVEN), order_column="OrderURN", flag_column=B.FLAG, small=so_small
+    )
+    bay = _order_hits(bay, "OrderURN", L.strategic_order_keys(so, L.BAYHAVEN), "_order_hit", so_small)
     bay_counts = _step_counts(L.BAYHAVEN, bay, [
         ("accounts", every, hit("_matched_by"), F.col("_account_flag") == 1),
         ("orders", every, hit("_order_hit"), F.col(B.FLAG) == 1),
