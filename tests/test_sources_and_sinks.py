@@ -171,3 +171,22 @@ def test_connected_components_join_stars_that_share_a_leaf(spark):
     )
     assert {r["node"]: r["component"] for r in got.collect()} == {
         "0a": "0a", "0b": "0a", "1x": "0a", "0c": "0c", "1y": "0c"}
+
+
+def test_workbook_export_splits_repeated_rows_and_accepts_file_uris(spark):
+    from pressledger.sinks.workbook import export_workbooks
+    from pressledger.sources.workbook import read_workbook_folder
+
+    # One group that repeats a single row: it must still spread over several files.
+    rows = [("east", "same", 1)] * 50 + [("west", "other", 2), (None, "no key", 3)]
+    df = spark.createDataFrame(rows, "region string, note string, n long")
+    target = "file:" + tempfile.mkdtemp(prefix="workbooks-") + "/out"
+    manifest = export_workbooks(df, target, ["region"], max_rows=10).collect()
+    assert sum(r["rows"] for r in manifest) == len(rows)
+    assert max(r["rows"] for r in manifest) <= 10
+    assert len([r for r in manifest if r["region"] == "east"]) >= 5
+    assert all(os.path.exists(r["path"][len("file:"):]) for r in manifest)
+    back = read_workbook_folder(spark, target, ["region", "note", "n"])
+    assert sorted(((r["region"], r["note"], r["n"]) for r in back.collect()), key=repr) == sorted(
+        ((a, b, str(c)) for a, b, c in rows), key=repr
+    )
