@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from pressledger.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast
+
 ORDER_COLUMN = "src_row"
 
 # Cell texts that a CSV export means as "no value" (the pandas reader's default
@@ -98,7 +100,7 @@ def attach_source_row(df: DataFrame, column: str = ORDER_COLUMN) -> DataFrame:
     splits = tagged.groupBy("_split_path", "_split_start").agg(
         F.count(F.lit(1)).alias("_split_rows"), F.min("_split_id").alias("_split_first")
     )
-    # One row per file split: bounded by file count, not by data size.
+    # One row per file split: bounded by the file layout, not by data size.
     w = Window.orderBy("_split_path", "_split_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_split_path",
@@ -106,8 +108,11 @@ def attach_source_row(df: DataFrame, column: str = ORDER_COLUMN) -> DataFrame:
         "_split_first",
         F.coalesce(F.sum("_split_rows").over(w), F.lit(0)).alias("_split_offset"),
     )
+    # Splits are at most one per file plus one per scan partition; both are
+    # known from planning, so the side is broadcast only under that bound.
+    max_splits = len(df.inputFiles()) + df.rdd.getNumPartitions()
     return (
-        tagged.join(F.broadcast(offsets), ["_split_path", "_split_start"])
+        tagged.join(maybe_broadcast(offsets, max_splits <= MAX_BROADCAST_ROWS), ["_split_path", "_split_start"])
         .withColumn(column, F.col("_split_offset") + F.col("_split_id") - F.col("_split_first"))
         .drop("_split_path", "_split_start", "_split_id", "_split_first", "_split_offset")
     )

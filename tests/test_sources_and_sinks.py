@@ -190,3 +190,19 @@ def test_workbook_export_splits_repeated_rows_and_accepts_file_uris(spark):
     assert sorted(((r["region"], r["note"], r["n"]) for r in back.collect()), key=repr) == sorted(
         ((a, b, str(c)) for a, b, c in rows), key=repr
     )
+
+
+def test_csv_row_numbers_match_with_and_without_a_broadcast(spark, monkeypatch):
+    import pressledger.sources.tables as tables
+
+    folder = tempfile.mkdtemp(prefix="csv-many-")
+    # Several made-up files, one with a quoted multi-line cell, so rows span splits and files.
+    for f in range(3):
+        pd.DataFrame({"OrderURN": [str(f * 10 + i) for i in range(5)], "Notes": ["a\nb" if i == 2 else "x" for i in range(5)]}).to_csv(
+            os.path.join(folder, f"part{f}.csv"), index=False
+        )
+    broadcast_rows = sorted((r["src_row"], r["OrderURN"]) for r in read_csv_extract(spark, folder).collect())
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    shuffled_rows = sorted((r["src_row"], r["OrderURN"]) for r in read_csv_extract(spark, folder).collect())
+    assert broadcast_rows == shuffled_rows
+    assert [n for n, _ in broadcast_rows] == list(range(15))
