@@ -70,27 +70,42 @@ def write_token_files(docs: DataFrame, path: str, order: list[str], tokenizer: s
     ranged.select(*order, tokens.alias("tokens")).write.options(**PARQUET_OPTIONS).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str, schema: str, order: list[str]) -> DataFrame:
-    """The documents of a token table with ``start``: the ids of all documents before each.
-
-    Starts come from one total per file and a running sum within each file.
-    """
+def read_token_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of token files with ``n_tokens``, and where each stands: ``_file`` and the ids before that file."""
     files = spark.read.schema(schema).parquet(path)
     rows = files.select("*", F.size("tokens").cast("bigint").alias("n_tokens"), F.col("_metadata.file_name").alias("_file"))
     before, offsets = 0, [("", 0)]
     for name, total in sorted(map(tuple, rows.groupBy("_file").agg(F.sum("n_tokens")).collect())):
         offsets.append((name, before))
         before += total
-    starts = spark.createDataFrame(offsets, "_file string, _before bigint")
-    return rows.join(F.broadcast(starts), "_file")
+    return rows.join(F.broadcast(spark.createDataFrame(offsets, "_file string, _before bigint")), "_file")
 
 
 def with_starts(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``start`` to rows of ``read_token_files``."""
+    """Replace the file columns of ``read_token_files`` by ``start``: the ids of all documents before each."""
     earlier = Window.partitionBy("_file").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("start", F.col("_before") + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).drop("_file", "_before")
 
 
+def encode_in_stored_order(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Write token files in the order in which ``docs`` lies in its own files, and return their rows.
+
+    ``place`` (file and row) keeps that order; rows that aren't read from files
+    take the order of their partitions. Returns ``place``, ``doc_id``,
+    ``start``, ``n_tokens`` and ``tokens``.
+    """
+    spark = docs.sparkSession
+    rows = docs.select("doc_id", "text", F.input_file_name().alias("_name"), F.monotonically_increasing_id().alias("_row"))
+    if docs.inputFiles():
+        rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_row"))
+    placed = rows.select("doc_id", "text", F.struct("_name", "_row").alias("place"))
+    path = scratch_path(spark, "token-files")
+    write_token_files(placed, path, ["place", "doc_id"], tokenizer)
+    found = read_token_files(spark, path, "place struct<_name:string,_row:bigint>, doc_id bigint, tokens array<int>")
+    starts = with_starts(found.select("place", "n_tokens", "_file", "_before"), ["place"]).select("place", "start")
+    return found.select("place", "doc_id", "n_tokens", "tokens").join(starts, "place").select("place", "doc_id", "start", "n_tokens", "tokens")
+
+
 def document_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents into token files and return, from the files, where each document's ids lie.
 
@@ -100,6 +115,6 @@ def document_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), path, ["doc_id"], default_tokenizer())
-    rows = read_token_files(spark, path, "doc_id bigint, tokens array<int>", ["doc_id"])
+    rows = read_token_files(spark, path, "doc_id bigint, tokens array<int>")
     index = rows.select("doc_id", "n_tokens", ids_crc32("tokens").alias("ids_crc32"), "_file", "_before")
     return with_starts(index, ["doc_id"]).select("doc_id", "start", "n_tokens", "ids_crc32")
