@@ -25,7 +25,7 @@ KEEP_FROM = 0.5
 MOST_STEPS = 100
 SETTLED = 1e-5
 # Votes assumed per rule, kind of text and outcome before any is counted.
-PRIOR_VOTES = 1.0
+PRIOR_VOTES = 0.1
 # Share of good texts that a rule is expected to call bad. This weighs as much as
 # all texts together; without it, debris that offends one rule could as well be good.
 GOOD_OFFENDS = 0.01

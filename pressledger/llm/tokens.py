@@ -23,7 +23,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Words whose ids are remembered per Python worker before the memory is emptied.
 REMEMBERED_WORDS = 600_000
 
-_WIDE_GAP = re.compile(r"\s \s?| \s")
+_OTHER_SPACE = re.compile(r"[^\S\n ]")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -41,28 +41,30 @@ def _byte_letters() -> dict[int, str]:
 
 def cut(text: str) -> list[str]:
     """The text in pieces that encode independently; each but the first lost its leading space."""
-    if text[:1] == " " or text[-1:] == " " or _WIDE_GAP.search(text):
+    if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or _OTHER_SPACE.search(text):
         return _WORD_GAP.split(text)
     return text.split(" ")
 
 
 class PieceIds(dict):
-    """Per piece of the split pattern: its token ids and the characters at which its tokens start."""
+    """Token ids of each piece of the split pattern, or with ``starts`` the characters at which its tokens start."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, starts: bool):
         super().__init__()
         with open(path, encoding="utf-8") as file:
             self.model = Tokenizer.from_str(file.read()).model
         self.letters = _byte_letters()
+        self.starts = starts
 
-    def __missing__(self, piece: str) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    def __missing__(self, piece: str) -> array:
         raw = piece.encode()
-        found = self.model.tokenize(raw.decode("latin-1").translate(self.letters))
-        starts = [token.offsets[0] for token in found]
-        if len(raw) != len(piece):
+        found = self.model.tokenize("".join(map(self.letters.__getitem__, raw)))
+        if self.starts:
             # a token that starts inside a character counts from that character
-            starts = [sum(byte & 0xC0 != 0x80 for byte in raw[: start + 1]) - 1 for start in starts]
-        self[piece] = entry = tuple(token.id for token in found), tuple(starts)
+            values = [sum(byte & 0xC0 != 0x80 for byte in raw[: token.offsets[0] + 1]) - 1 for token in found]
+        else:
+            values = [token.id for token in found]
+        self[piece] = entry = array("I", values)
         return entry
 
 
@@ -74,22 +76,29 @@ class WordIds(dict):
 
     def __init__(self, path: str, starts: bool = False):
         super().__init__()
-        self.pieces = PieceIds(path)
+        self.pieces = PieceIds(path, starts)
         self.starts = starts
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self.pieces.clear()
-        self[word] = ids = self.encode(" " + word)
-        return ids
+        # most words are letters and at most one other character, which is a piece of its own
+        if word.isalpha():
+            found = self.pieces[" " + word].tobytes()
+        elif word[:-1].isalpha() and not self.starts:
+            found = self.pieces[" " + word[:-1]].tobytes() + self.pieces[word[-1]].tobytes()
+        else:
+            found = self.encode(" " + word)
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         """Ids or token starts of a text that stands alone."""
         found, at = array("I"), 0
         for piece in PIECES.findall(text):
-            ids, starts = self.pieces[piece]
-            found.extend([at + start for start in starts] if self.starts else ids)
+            values = self.pieces[piece]
+            found.extend(array("I", [at + start for start in values]) if self.starts else values)
             at += len(piece)
         return found.tobytes()
 
