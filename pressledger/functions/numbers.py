@@ -32,10 +32,12 @@ def is_number(c: Column | str) -> Column:
 def plain_amount(c: Column | str) -> Column:
     """Decimal amount for plain signed decimal text, else null.
 
-    Thousands separators, currency signs and words are not numbers.
+    Thousands separators, currency signs and words are not numbers. A number too
+    large for an amount fails the job rather than vanish from a total.
     """
     s = strip(c)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(AMOUNT_TYPE))
+    too_large = F.raise_error(F.concat(F.lit("amount out of range: "), s)).cast(AMOUNT_TYPE)
+    return F.when(s.rlike(PLAIN_DECIMAL), F.coalesce(s.try_cast(AMOUNT_TYPE), too_large))
 
 
 def amount_or_zero(c: Column | str) -> Column:

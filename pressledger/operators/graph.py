@@ -4,8 +4,10 @@ Alternating *large-star* and *small-star* rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014) turn every component into a star
 around its smallest node in O(log² n) rounds. Each round is a few
 aggregates and joins over the edge table; nothing is collected, and no
-component is ever gathered into one task (a hub's neighbours are reduced by
-partial aggregation and its join rows split by adaptive skew handling).
+component is ever gathered into one task: a hub's neighbours are reduced by
+partial aggregation, and the minimum per node is stored before it is joined
+back, so that both sides of that join are plain exchanges, which adaptive
+execution can split at a hub.
 Edges are checkpointed every round to keep lineage short, in the session's
 checkpoint folder.
 """
@@ -17,8 +19,6 @@ from pyspark.sql import functions as F
 
 from pressledger.session import checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _normalise(pairs: DataFrame) -> DataFrame:
     """Undirected edges as (a, b) with a < b, no loops, no repeats."""
@@ -37,13 +37,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges)
-    low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint(eager=True)
     return _normalise(adj.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges).where(F.col("v") < F.col("u"))
-    low = adj.groupBy("u").agg(F.min("v").alias("m"))
+    low = adj.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     joined = adj.join(low, "u")
     moved = joined.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
         low.select(F.col("u").alias("a"), F.col("m").alias("b"))
@@ -70,12 +70,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     checkpoint_dir(edges.sparkSession)
     current = _normalise(edges).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-    else:
-        raise RuntimeError("connected components did not converge")
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     labelled = nodes.select("node").distinct().join(leaves, "node", "left")
     return labelled.select("node", F.coalesce("component", "node").alias("component"))

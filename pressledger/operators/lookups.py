@@ -47,43 +47,22 @@ def for_partner(df: DataFrame, column: str, partner: str) -> DataFrame:
     return df.where(contains_folded(F.col(f"`{column}`"), partner))
 
 
-# Lookups already proven usable in this application, by description and source files,
-# so that jobs sharing a session probe each stored list once.
-_USABLE: set[tuple] = set()
-
-
 def require_rows_together(checks: list[tuple[DataFrame, str]]) -> None:
     """``require_rows`` for several lookups in one Spark job (a union of one-row probes)."""
-    pending = []
-    for df, what in checks:
-        files = tuple(sorted(df.inputFiles()))
-        key = (df.sparkSession.sparkContext.applicationId, what, files)
-        if not (files and key in _USABLE):
-            pending.append((df, what, files, key))
-    if not pending:
-        return
     probe = None
-    for i, (df, *_rest) in enumerate(pending):
+    for i, (df, _what) in enumerate(checks):
         part = df.limit(1).select(F.lit(i).alias("probe"))
         probe = part if probe is None else probe.unionByName(part)
-    found = {row["probe"] for row in probe.collect()}
-    for i, (_df, what, files, key) in enumerate(pending):
+    found = {row["probe"] for row in probe.collect()} if probe is not None else set()
+    for i, (_df, what) in enumerate(checks):
         if i not in found:
             raise ValueError(f"{what} has no usable rows")
-        if files:
-            _USABLE.add(key)
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when a lookup has no usable row (one cheap probe of a small list)."""
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.sparkSession.sparkContext.applicationId, what, files)
-    if files and key in _USABLE:
-        return df
     if df.isEmpty():
         raise ValueError(f"{what} has no usable rows")
-    if files:
-        _USABLE.add(key)
     return df
 
 
@@ -227,14 +206,15 @@ def partner_agent_keys(roster: DataFrame, partner: str) -> DataFrame:
 
 
 def unassigned_job_agents(unassigned: DataFrame) -> DataFrame:
-    """The agent to credit per job (case-sensitive stripped key), from the job's last listed agent.
+    """The agent to credit per job (case-sensitive stripped key), from the job's last row.
 
-    Rows without a job or without an agent are not candidates.
+    A job whose last row names no agent stays listed with a null agent: it is
+    on the list, but there is nobody to credit.
     """
     require_columns(unassigned, ["Job_No", "MSP_Agent", ORDER_COLUMN], "unassigned job list")
     keyed = unassigned.select(
         key_strip("Job_No").alias("job_key"), key_strip("MSP_Agent").alias("agent"), ORDER_COLUMN
-    ).where(F.col("job_key").isNotNull() & F.col("agent").isNotNull())
+    ).where(F.col("job_key").isNotNull())
     return keyed.groupBy("job_key").agg(F.max_by("agent", F.col(ORDER_COLUMN)).alias("agent"))
 
 
@@ -283,7 +263,7 @@ def period_revenue_dates(
     """
     usable = calendar_usable(calendar, partner)
     if check:
-        require_rows(usable, "revenue calendar")
+        require_rows(usable, f"revenue calendar for {partner}")
     chosen = last_per_key(usable, ["period_key"])
     return chosen.select(
         F.lit(partner).alias("partner"),

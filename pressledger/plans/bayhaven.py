@@ -80,12 +80,8 @@ def insert_strategic_flags(inputs: Inputs) -> DataFrame:
     return insert_strategic_audit(inputs).drop("_op_before", "_op_accounts")
 
 
-LOOKUPS = ("immigration_orders", "strategic_accounts", "strategic_orders")
-
-
 def insert_report(inputs: Inputs) -> DataFrame:
     """The published Bayhaven report, in its fixed column order."""
-    inputs.prove_small(LOOKUPS)
     return project_layout(insert_strategic_flags(inputs), REPORT_LAYOUT)
 
 

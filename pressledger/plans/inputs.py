@@ -5,58 +5,18 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pressledger.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
-from pressledger.sources.tables import ORDER_COLUMN, read_table, table_path
+from pressledger.sources.tables import read_table
 
 # The as-of date the published reports are reproducible against; jobs may pass another.
 DEFAULT_AS_OF = _dt.date(2025, 9, 17)
 
-# Partner extracts: the tables that grow with the data and carry the heavy per-row work.
-FACT_TABLES = ("market_job_lines", "order_lines", "insert_lines")
-
-# Proven-small answers per (application, table path), so repeated jobs in one
-# session do not re-count the same stored lookup.
-_SMALL_CACHE: dict[tuple[str, str], bool] = {}
-_SPREAD_CACHE: dict[tuple, bool] = {}
-# Stored tables already opened in this application (schema read once per path).
-_READ_CACHE: dict[tuple[str, str], DataFrame] = {}
-
-
-def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table, opened once per application and path."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, name))
-    if key not in _READ_CACHE:
-        _READ_CACHE[key] = read_table(spark, data_dir, name)
-    return _READ_CACHE[key]
-
-
-# Below this many rows a single-task scan is cheaper than redistributing it.
-SPREAD_MIN_ROWS = 10_000
-
-
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Give a scan at least one partition per core when it is worth it.
-
-    An extract stored as a single row group scans as one task; spreading it
-    lets per-row parsing use every core. Inputs that already have as many
-    splits as cores (every large input) pass through untouched, with no
-    extra shuffle; tiny inputs are not worth the exchange.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    files = tuple(sorted(df.inputFiles()))
-    key = (spark.sparkContext.applicationId, cores, files)
-    if not files or key not in _SPREAD_CACHE:
-        few_splits = df.rdd.getNumPartitions() < cores
-        _SPREAD_CACHE[key] = few_splits and df.limit(SPREAD_MIN_ROWS).count() >= SPREAD_MIN_ROWS
-    # Hash on the unique source row number: even, deterministic on retry, and
-    # without the sort a round-robin repartition needs for determinism.
-    return df.repartition(cores, F.col(ORDER_COLUMN)) if _SPREAD_CACHE[key] else df
+# Largest stored lookup, in bytes of its files, that is sent to every executor.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Inputs:
-    """Tables of one data folder, read once per job, plus proven-small flags."""
+    """Tables of one data folder, opened once per job, so that every job sees the files as they are."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF):
         self.spark = spark
@@ -66,29 +26,10 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = open_table(self.spark, self.data_dir, name)
-            if name in FACT_TABLES:
-                df = spread(df, self.spark)
-            self._tables[name] = df
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
-    def prove_small(self, names) -> None:
-        """Size-check several stored lookups in one Spark job (a union of bounded counts)."""
-        app = self.spark.sparkContext.applicationId
-        todo = [n for n in names if (app, table_path(self.data_dir, n)) not in _SMALL_CACHE]
-        if not todo:
-            return
-        counts = None
-        for n in todo:
-            part = open_table(self.spark, self.data_dir, n).limit(MAX_BROADCAST_ROWS + 1).groupBy().count()
-            part = part.select(F.lit(n).alias("name"), F.col("count"))
-            counts = part if counts is None else counts.unionByName(part)
-        for row in counts.collect():
-            _SMALL_CACHE[(app, table_path(self.data_dir, row["name"]))] = row["count"] <= MAX_BROADCAST_ROWS
-
     def small(self, name: str) -> bool:
-        """True when the stored lookup is small enough to broadcast (a footer-only count)."""
-        key = (self.spark.sparkContext.applicationId, table_path(self.data_dir, name))
-        if key not in _SMALL_CACHE:
-            _SMALL_CACHE[key] = fits_broadcast(open_table(self.spark, self.data_dir, name))
-        return _SMALL_CACHE[key]
+        """True when the stored lookup's files are small enough to broadcast what is derived from them."""
+        stats = self[name]._jdf.queryExecution().optimizedPlan().stats()
+        return int(stats.sizeInBytes()) <= MAX_BROADCAST_BYTES

@@ -145,18 +145,14 @@ def job_totals_before_filter(inputs: Inputs) -> DataFrame:
     return rollup_first_sum_count(keyed, group_column="Job_Number", value_column=TOTAL, order=order, carry=carry)
 
 
-LOOKUPS = ("pub_markets", "agent_roster", "unassigned_jobs", "strategic_accounts", "strategic_orders", "welcome_back_orders")
-
-
 def check_lookups(inputs: Inputs) -> None:
-    """Size-check the lookups and prove the dated lists usable, in two small Spark jobs."""
-    inputs.prove_small(LOOKUPS)
+    """Prove the dated lists usable, in one small Spark job."""
     L.require_rows_together(
         [
             (L.partner_strategic_accounts(inputs["strategic_accounts"], PARTNER, check=False),
              f"strategic account list for {PARTNER}"),
             (L.welcome_back_usable(inputs["welcome_back_orders"], PARTNER), f"welcome-back list for {PARTNER}"),
-            (L.calendar_usable(inputs["revenue_calendar"], PARTNER), "revenue calendar"),
+            (L.calendar_usable(inputs["revenue_calendar"], PARTNER), f"revenue calendar for {PARTNER}"),
         ]
     )
 
@@ -344,9 +340,9 @@ agents AS (
   WHERE {Q.contains_folded('Systems', "'Northfield'")} AND Agent_Names IS NOT NULL
     AND {Q.fold(Q.strip('Agent_Names'))} <> 'pool, pool'),
 job_agents AS (
-  SELECT job_key, arg_max(agent, src_row) AS agent FROM (
+  SELECT job_key, arg_max_null(agent, src_row) AS agent FROM (
     SELECT nullif({Q.strip('Job_No')}, '') AS job_key, nullif({Q.strip('MSP_Agent')}, '') AS agent, src_row
-    FROM unassigned_jobs) WHERE job_key IS NOT NULL AND agent IS NOT NULL GROUP BY job_key),
+    FROM unassigned_jobs) WHERE job_key IS NOT NULL GROUP BY job_key),
 tagged AS (
   SELECT j.*, CASE WHEN a.agent_key IS NOT NULL THEN 'MSP' ELSE 'Non-MSP' END AS tag0,
          coalesce({Q.fold(Q.strip('j.Full_Name_LF'))} IN ('assigned, not', 'pool, pool'), false) AS placeholder

@@ -206,8 +206,13 @@ def lookup_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     found = listed.join(_fact_order_keys(inputs), ["partner", "key"], "left_semi")
     listed_n = listed.groupBy("list_name", "partner").agg(F.count(F.lit(1)).alias("listed"))
     found_n = found.groupBy("list_name", "partner").agg(F.count(F.lit(1)).alias("found"))
-    return listed_n.join(found_n, ["list_name", "partner"], "left").select(
-        "list_name", "partner", "listed", F.coalesce(F.col("found"), F.lit(0)).cast("bigint").alias("found")
+    pairs = [(name, partner) for name in ("strategic_orders", "welcome_back_orders") for partner in L.REPORT_PARTNERS]
+    every = spark.createDataFrame([*pairs, ("immigration_orders", L.BAYHAVEN)], "list_name string, partner string")
+    counts = every.join(listed_n, ["list_name", "partner"], "left").join(found_n, ["list_name", "partner"], "left")
+    return counts.select(
+        "list_name", "partner",
+        F.coalesce(F.col("listed"), F.lit(0)).cast("bigint").alias("listed"),
+        F.coalesce(F.col("found"), F.lit(0)).cast("bigint").alias("found"),
     )
 
 
@@ -272,11 +277,11 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
         ("revenue_date", every, dated, dated),
     ])
     placeholders = N.job_rep_tags(inputs).where(TG.is_placeholder_rep(F.col(N.REP)))
-    agents = L.unassigned_job_agents(inputs["unassigned_jobs"]).select(F.col("job_key").alias("_agent_hit"))
+    agents = L.unassigned_job_agents(inputs["unassigned_jobs"]).select(F.col("job_key").alias("_job_hit"), F.col("agent").alias("_agent_hit"))
     agents = maybe_broadcast(agents, inputs.small("unassigned_jobs"))
-    placeholders = placeholders.join(agents, key_strip(F.col(f"`{N.BARE_JOB}`")) == F.col("_agent_hit"), "left")
+    placeholders = placeholders.join(agents, key_strip(F.col(f"`{N.BARE_JOB}`")) == F.col("_job_hit"), "left")
     placeholder_counts = _step_counts(L.NORTHFIELD, placeholders, [
-        ("placeholders", every, hit("_agent_hit"), hit("_agent_hit")),
+        ("placeholders", every, hit("_job_hit"), hit("_agent_hit")),
     ])
 
     # Ridgeport: the tagged orders with the account match kept.

@@ -105,12 +105,8 @@ def order_section_category(inputs: Inputs, *, validate: bool = True) -> DataFram
     )
 
 
-LOOKUPS = ("strategic_accounts", "strategic_orders", "welcome_back_orders", "section_classes")
-
-
 def check_lookups(inputs: Inputs) -> None:
-    """Size-check the lookups and prove the dated lists usable, in two small Spark jobs."""
-    inputs.prove_small(LOOKUPS)
+    """Prove the dated lists usable, in one small Spark job."""
     L.require_rows_together(
         [
             (L.partner_strategic_accounts(inputs["strategic_accounts"], PARTNER, check=False),

@@ -32,6 +32,10 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+# What the tracker writes; given on reading, as there may be no conflict yet.
+UPDATE_SCHEMA = "order_key string, flag_set array<string>, lines bigint, first_row bigint, batch_id bigint"
+
+
 def conflict_updates(lines: DataFrame) -> DataFrame:
     """Streaming aggregate: per order, flags seen so far, lines and first row; conflicting orders only."""
     keyed = apply_null_tokens(lines).select(
@@ -94,7 +98,7 @@ def track_conflicts(
 
 def current_conflicts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The tracker's current answer: the latest emitted row per conflicting order."""
-    updates = spark.read.parquet(output_dir)
+    updates = spark.read.schema(UPDATE_SCHEMA).parquet(output_dir)
     latest = updates.groupBy("order_key").agg(
         F.max_by(F.struct("flag_set", "lines", "first_row"), F.col("batch_id")).alias("r")
     )
