@@ -1,9 +1,9 @@
 """Join helpers for tagging facts from lookup lists.
 
 Lookup lists grow with the facts, so none is broadcast blindly: a side is
-broadcast only after a row count proves it small (counting a stored table
-reads only file footers). Beyond the bound the join stays a shuffle join,
-which adaptive execution may still convert, and splits skewed partitions of.
+broadcast only when the size of its stored files, or a bound known at planning,
+allows it. Beyond that the join stays a shuffle join, which adaptive execution
+may still convert, and splits skewed partitions of.
 """
 
 from __future__ import annotations
@@ -11,19 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows, one narrow row per key) shipped to every executor.
+# Most rows, one narrow row per key, that a planned bound may allow to be sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Call it on a stored lookup table (cheap: a metadata count); any derived,
-    deduplicated side has at most as many rows.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     """Hint a broadcast only for a side proven small."""
     return F.broadcast(df) if small else df
