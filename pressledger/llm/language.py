@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from pressledger.llm.spans import byte_set, text_slices
-from pressledger.llm.tables import hash_fraction, held_out, read_table
+from pressledger.llm.tables import hash_fraction, held_out, read_table, stored
 
 UNDETERMINED = "und"
 # The machines are fitted on at most this many documents of each language, chosen by hash.
@@ -140,15 +140,18 @@ def text_profile(texts: pa.Array) -> pa.Array:
 
 def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     """Learn from at most ``TRAINING_DOCUMENTS`` documents of each ``lang``; None if no document names one."""
-    known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull()).select("doc_id", "lang", hash_fraction("doc_id").alias("_draw"))
     sizes = known.groupBy("lang").count()
-    near = known.join(sizes, "lang").where(hash_fraction("doc_id") < 1.5 * TRAINING_DOCUMENTS / F.col("count"))
-    order = Window.partitionBy("lang").orderBy(hash_fraction("doc_id"), "doc_id", "text")
-    chosen = near.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= TRAINING_DOCUMENTS)
-    sample = chosen.select("lang", "_place", text_profile(F.lower("text")).alias("profile")).collect()
+    near = known.join(sizes, "lang").where(F.col("_draw") < 1.5 * TRAINING_DOCUMENTS / F.col("count"))
+    order = Window.partitionBy("lang").orderBy("_draw", "doc_id")
+    places = near.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= TRAINING_DOCUMENTS)
+    # Keys are chosen and stored first, so that no text but those of the sample is moved.
+    chosen = stored(places.dropDuplicates(["doc_id"]).select("doc_id", F.col("lang").alias("_lang"), "_place"), "language-sample")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id")
+    sample = texts.select(F.col("_lang").alias("lang"), "_place", text_profile(F.lower("text")).alias("profile")).collect()
     if not sample:
         return None
-    sample.sort(key=lambda row: (row.lang, row._place))
+    sample.sort(key=lambda row: (row.lang, row._place, row.profile))
     return LanguageModel.fit(np.array([np.frombuffer(row.profile, np.float32) for row in sample]), np.array([row.lang for row in sample], object))
 
 
