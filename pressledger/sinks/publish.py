@@ -33,14 +33,28 @@ def publish_partitions(
 ) -> None:
     """Replace exactly the partitions ``df`` holds in the table at ``path``.
 
-    Data is clustered by the partition columns first, so each partition is
-    written by few tasks instead of every task writing a file per partition.
+    Rows are gathered by the partition columns first, so that not every task
+    writes a file per partition; large partitions are split over several tasks.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_columns])
+        df.hint("rebalance", *[F.col(c) for c in partition_columns])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
         .format(fmt)
         .save(path)
     )
+
+
+def write_ordered_csv(df: DataFrame, path: str, order_column: str, *, rows_per_file: int = 1_000_000) -> None:
+    """Replace ``path`` by headed CSV files that, read in the order of their names, hold ``df`` sorted by a column."""
+    (
+        df.orderBy(F.col(f"`{order_column}`"))
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", rows_per_file)
+        .csv(path)
+    )

@@ -118,20 +118,27 @@ def attach_source_row(df: DataFrame, column: str = ORDER_COLUMN) -> DataFrame:
     )
 
 
-def read_csv_extract(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV export as text, with null tokens applied and ``src_row``.
+def read_csv_rows(
+    spark: SparkSession, path: str, *, multiline: bool = True, row_column: str = ORDER_COLUMN
+) -> DataFrame:
+    """Read headed CSV files as text, with ``row_column`` numbering their rows from 0 in file order.
 
     ``multiline`` allows quoted cells with newlines, as in free-text booking
     notes; such files are read whole per file, so parallelism comes from the
     number of files.
     """
-    raw = (
+    return attach_source_row(
         spark.read.option("header", True)
         .option("multiLine", multiline)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
-        .csv(path)
+        .csv(path),
+        row_column,
     )
-    return apply_null_tokens(attach_source_row(raw))
+
+
+def read_csv_extract(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Read a headed CSV export as ``read_csv_rows`` does, with null tokens applied."""
+    return apply_null_tokens(read_csv_rows(spark, path, multiline=multiline))
