@@ -66,7 +66,4 @@ def publish_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.pressledger.publishDir", None)
     if configured:
         return configured
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    return os.path.join(warehouse, "pressledger")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "pressledger")
