@@ -64,12 +64,15 @@ def resolve_flag_conflicts(lines: DataFrame, list_flags: DataFrame, *, small: bo
     )
 
 
-def unresolved_conflict_lines(resolved: DataFrame) -> DataFrame:
-    """Lines of orders still conflicting after resolution: src_row, order key, raw id and flag."""
-    still = flag_conflicts(resolved).select(F.col("order_key").alias("_ck"))
+def unresolved_conflict_lines(lines: DataFrame, list_flags: DataFrame, *, small: bool = True) -> DataFrame:
+    """Lines of conflicting orders that the list does not cover: src_row, order key, raw id and flag.
+
+    A listed order gets one flag on every line, so only orders that are not listed still conflict.
+    """
+    still = flag_conflicts(lines).join(maybe_broadcast(list_flags, small), "order_key", "left_anti")
     return (
-        keyed_flags(resolved)
-        .join(still, F.col("_order_key") == F.col("_ck"), "left_semi")
+        keyed_flags(lines)
+        .join(still.select(F.col("order_key").alias("_ck")), F.col("_order_key") == F.col("_ck"), "left_semi")
         .select(ORDER_COLUMN, F.col("_order_key").alias("order_key"), ORDER_ID, FLAG)
     )
 

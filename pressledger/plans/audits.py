@@ -158,7 +158,12 @@ def immigration_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_immigration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of orders still conflicting after the immigration list was applied."""
-    return C.unresolved_conflict_lines(B.insert_flag_resolution(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return C.unresolved_conflict_lines(
+        B.insert_lines_read(inputs),
+        L.immigration_order_flags(inputs["immigration_orders"]),
+        small=inputs.small("immigration_orders"),
+    )
 
 
 def conflict_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +187,7 @@ def insert_price_mismatch(spark: SparkSession, data_dir: str, tolerance: float =
 
 def operator_credit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose credited operator changed through account or order crediting."""
-    audit = B.insert_strategic_audit(Inputs(spark, data_dir))
+    audit = B.insert_line_tags(Inputs(spark, data_dir))
     changed = ~F.col("_op_before").eqNullSafe(F.col(B.OPERATOR))
     by_order = ~F.col("_op_accounts").eqNullSafe(F.col(B.OPERATOR))
     return audit.where(changed).select(

@@ -52,10 +52,18 @@ def insert_flag_resolution(inputs: Inputs) -> DataFrame:
     )
 
 
-def insert_strategic_audit(inputs: Inputs) -> DataFrame:
-    """Strategic tagging with the operator kept before (``_op_before``) and after
-    the account step (``_op_accounts``)."""
-    lines = insert_flag_resolution(inputs).withColumn("_op_before", F.col(OPERATOR))
+# What tagging reads of a line.
+TAGGING_COLUMNS = (ORDER_COLUMN, "OrderURN", "ImmigrationAD", "CustomerURN", "Customer_Name", "Insert_Date", OPERATOR)
+
+
+def insert_line_tags(inputs: Inputs) -> DataFrame:
+    """The tagging columns of every line with flags settled, ``Strategic_Flag`` and credit, and the operator
+    before tagging (``_op_before``) and after the account step (``_op_accounts``)."""
+    lines = resolve_flag_conflicts(
+        insert_lines_read(inputs).select(*TAGGING_COLUMNS),
+        L.immigration_order_flags(inputs["immigration_orders"]),
+        small=inputs.small("immigration_orders"),
+    ).withColumn("_op_before", F.col(OPERATOR))
     lines = T.tag_strategic_accounts(
         lines,
         L.strategic_account_keys(L.partner_strategic_accounts(inputs["strategic_accounts"], PARTNER)),
@@ -76,8 +84,14 @@ def insert_strategic_audit(inputs: Inputs) -> DataFrame:
 
 
 def insert_strategic_flags(inputs: Inputs) -> DataFrame:
-    """Insert lines with ``Strategic_Flag`` and re-credited ``OperatorName``."""
-    return insert_strategic_audit(inputs).drop("_op_before", "_op_accounts")
+    """Insert lines with ``Strategic_Flag`` and re-credited ``OperatorName``.
+
+    The lists are joined to narrow rows; the wide lines are shuffled once, to
+    take up their tags. Lines that share a ``src_row`` are copies, with equal tags.
+    """
+    lines = insert_lines_read(inputs)
+    tags = insert_line_tags(inputs).select(ORDER_COLUMN, "ImmigrationAD", OPERATOR, FLAG).dropDuplicates([ORDER_COLUMN])
+    return lines.drop("ImmigrationAD", OPERATOR).join(tags, ORDER_COLUMN).select(*lines.columns, FLAG)
 
 
 def insert_report(inputs: Inputs) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,42 +87,28 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def _marker_path(root: str, run_id: str, partner: str) -> str:
-    return os.path.join(root, "batch", run_id, "done", partner)
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` was committed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-def _marker_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
-
-
-def run_partner_batch(
-    inputs: Inputs, root: str, run_id: str, *, stop_after: int | None = None
-) -> DataFrame:
+def run_partner_batch(inputs: Inputs, root: str, run_id: str) -> DataFrame:
     """Publish each partner report once per run; return rows written per partner.
 
-    A partner is complete when its marker (written after its table commits)
-    exists; a restarted run skips complete partners and publishes the rest.
-    ``stop_after`` ends the run after that many newly published partners,
-    to exercise a restart.
+    The commit of a partner's table records that it is complete, so there is no
+    moment at which it is written but not recorded. A restarted run skips
+    complete partners and publishes the rest.
     """
     spark = inputs.spark
-    published = 0
+    written = []
     for partner, table, build in BATCH_REPORTS:
-        marker = _marker_path(root, run_id, partner)
-        if _marker_exists(spark, marker):
-            continue
-        if stop_after is not None and published >= stop_after:
-            break
         target = os.path.join(root, "batch", run_id, "tables", table)
-        build(inputs).write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target).count()
-        spark.createDataFrame([(partner, written)], "partner string, rows_written bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(marker)
-        published += 1
-    return spark.read.parquet(os.path.join(root, "batch", run_id, "done", "*"))
+        if not _committed(spark, target):
+            build(inputs).write.mode("overwrite").parquet(target)
+        rows = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows_written"))
+        written.append(rows.select(F.lit(partner).alias("partner"), "rows_written"))
+    return reduce(DataFrame.unionByName, written)
 
 
 def all_partner_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:

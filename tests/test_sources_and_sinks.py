@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pressledger.operators.graph import connected_components
 from pressledger.plans import northfield as N
+from pressledger.plans import publishing
 from pressledger.plans.inputs import Inputs
 from pressledger.plans.publishing import publish_job_report, read_partitioned, run_partner_batch
 from pressledger.sinks.workbook import encode_workbook
@@ -88,13 +89,20 @@ def test_partition_publish_replaces_only_written_partitions(spark):
     assert table.where("partner = 'Northfield'").count() == N.job_report(inputs).count()
 
 
-def test_batch_resumes_without_rewriting_completed_partners(spark):
+def test_batch_resumes_without_rewriting_completed_partners(spark, monkeypatch):
     inputs = Inputs(spark, os.path.join(data_root(), "sf0.001"))
     root_a, root_b = tempfile.mkdtemp(prefix="batch-a-"), tempfile.mkdtemp(prefix="batch-b-")
     whole = sorted(map(tuple, run_partner_batch(inputs, root_a, "r1").collect()))
-    partial = run_partner_batch(inputs, root_b, "r1", stop_after=1).collect()
-    assert len(partial) == 1
-    marker = os.path.join(root_b, "batch", "r1", "done")
+
+    def stop(_inputs):
+        raise InterruptedError("stopped after the first partner")
+
+    first, *rest = publishing.BATCH_REPORTS
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(publishing, "BATCH_REPORTS", (first, *[(partner, table, stop) for partner, table, _ in rest]))
+        run_partner_batch(inputs, root_b, "r1")
+    marker = os.path.join(root_b, "batch", "r1", "tables")
+    assert os.listdir(marker) == [first[1]]
     before = {p: os.path.getmtime(os.path.join(marker, p)) for p in os.listdir(marker)}
     resumed = sorted(map(tuple, run_partner_batch(inputs, root_b, "r1").collect()))
     assert resumed == whole
@@ -206,3 +214,28 @@ def test_csv_row_numbers_match_with_and_without_a_broadcast(spark, monkeypatch):
     shuffled_rows = sorted((r["src_row"], r["OrderURN"]) for r in read_csv_extract(spark, folder).collect())
     assert broadcast_rows == shuffled_rows
     assert [n for n, _ in broadcast_rows] == list(range(15))
+
+
+def test_workbooks_are_written_during_the_call_in_report_order(spark):
+    from pressledger.sinks.workbook import export_workbooks
+    from pressledger.sources.workbook import read_workbook_folder
+
+    target = tempfile.mkdtemp(prefix="workbooks-ordered-")
+    export_workbooks(spark.range(30).selectExpr("'all' as part", "29 - id as n"), target, ["part"], order_by=["n"])
+    assert len(os.listdir(target)) == 1
+    back = read_workbook_folder(spark, target, ["n"]).orderBy("sheet_row").collect()
+    assert [int(r["n"]) for r in back] == list(range(30))
+
+
+def test_a_dominant_partition_is_written_by_several_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="publish-hot-"), "table")
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("sha2(cast(id as string), 256) as note", "if(id % 100 = 0, 2, 1) as period")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        publishing.publish_partitions(rows, path, ["period"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    files = {p: [f for f in os.listdir(os.path.join(path, p)) if f.endswith(".parquet")] for p in ("period=1", "period=2")}
+    assert len(files["period=1"]) > 1 and len(files["period=2"]) == 1
+    assert spark.read.parquet(path).count() == 200_000
