@@ -62,16 +62,17 @@ def period_revenue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_agent_names(spark: SparkSession, data_dir: str, partner: str = L.NORTHFIELD) -> DataFrame:
-    """Agent names (exactly as stored) listed more than once for a partner, most frequent first."""
+    """Agent names (exactly as stored, missing ones aside) listed more than once for a partner, most frequent first."""
     roster = Inputs(spark, data_dir)["agent_roster"]
     counts = (
         L.for_partner(roster, "Systems", partner)
+        .where(F.col("Agent_Names").isNotNull())
         .groupBy("Agent_Names")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
     # Bounded by the roster's distinct names: a single ordered window is fine.
-    order = Window.orderBy(F.col("occurrences").desc(), F.col("Agent_Names").asc_nulls_first())
+    order = Window.orderBy(F.col("occurrences").desc(), F.col("Agent_Names"))
     return counts.select(F.row_number().over(order).alias("rank"), "Agent_Names", "occurrences")
 
 
@@ -152,8 +153,8 @@ FROM chosen
 DUPLICATE_AGENT_NAMES_SQL = f"""
 WITH counted AS (
   SELECT Agent_Names, count(*) AS occurrences FROM agent_roster
-  WHERE {Q.contains_folded('Systems', "'Northfield'")} GROUP BY Agent_Names HAVING count(*) > 1)
-SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, Agent_Names ASC NULLS FIRST) AS INTEGER) AS rank,
+  WHERE {Q.contains_folded('Systems', "'Northfield'")} AND Agent_Names IS NOT NULL GROUP BY Agent_Names HAVING count(*) > 1)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, Agent_Names) AS INTEGER) AS rank,
        Agent_Names, occurrences
 FROM counted
 """

@@ -334,7 +334,7 @@ def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame
             (L.NORTHFIELD, "accounts", L.partner_strategic_accounts(sa, L.NORTHFIELD)),
             (L.NORTHFIELD, "orders", order_rows(L.NORTHFIELD)),
             (L.NORTHFIELD, "welcome_back", welcome_rows(L.NORTHFIELD)),
-            (L.NORTHFIELD, "revenue_date", L.period_revenue_dates(inputs["revenue_calendar"], L.NORTHFIELD, inputs.as_of)),
+            (L.NORTHFIELD, "revenue_date", L.calendar_usable(inputs["revenue_calendar"], L.NORTHFIELD)),
             (L.NORTHFIELD, "placeholders", inputs["unassigned_jobs"]),
             (L.RIDGEPORT, "accounts", L.partner_strategic_accounts(sa, L.RIDGEPORT)),
             (L.RIDGEPORT, "orders", order_rows(L.RIDGEPORT)),

@@ -58,3 +58,16 @@ def test_a_stream_without_conflicts_has_no_rows(spark, tmp_path):
     spark.createDataFrame([tuple(line.get(name) for name in LINE_SCHEMA.names)], LINE_SCHEMA).write.parquet(source)
     track_conflicts(spark, source, state, out)
     assert current_conflicts(spark, out).count() == 0
+
+
+def test_diagnostics_count_every_usable_calendar_row(spark, own_data):
+    def revenue_date_rows() -> int:
+        counts = quality.strategic_match_diagnostics(spark, own_data)
+        return counts.where("partner = 'Northfield' and step = 'revenue_date'").first().lookup_rows
+
+    before = revenue_date_rows()
+    # Made-up copies of the calendar's rows: their periods are listed already, but each row can be used.
+    replace_table(
+        spark, own_data, "revenue_calendar", lambda rows: rows.unionByName(rows.withColumn("src_row", F.col("src_row") + 10**6))
+    )
+    assert revenue_date_rows() == 2 * before
