@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import accumulate
 
 import numpy as np
 import regex
@@ -52,7 +53,8 @@ class PieceIds(dict):
     def __init__(self, path: str, starts: bool):
         super().__init__()
         with open(path, encoding="utf-8") as file:
-            self.model = Tokenizer.from_str(file.read()).model
+            self.tokenizer = Tokenizer.from_str(file.read())
+        self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.starts = starts
 
@@ -60,8 +62,9 @@ class PieceIds(dict):
         raw = piece.encode()
         found = self.model.tokenize("".join(map(self.letters.__getitem__, raw)))
         if self.starts:
-            # a token that starts inside a character counts from that character
-            values = [sum(byte & 0xC0 != 0x80 for byte in raw[: token.offsets[0] + 1]) - 1 for token in found]
+            # a token has one letter per byte; one that starts inside a character counts from that character
+            firsts = accumulate((len(token.value) for token in found[:-1]), initial=0)
+            values = [sum(byte & 0xC0 != 0x80 for byte in raw[: first + 1]) - 1 for first in firsts]
         else:
             values = [token.id for token in found]
         self[piece] = entry = array("I", values)
@@ -78,6 +81,7 @@ class WordIds(dict):
         super().__init__()
         self.pieces = PieceIds(path, starts)
         self.starts = starts
+        self.special = [token.content for token in self.pieces.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -103,7 +107,13 @@ class WordIds(dict):
         return found.tobytes()
 
     def of_text(self, text: str) -> np.ndarray:
-        """Ids or token starts of a whole text."""
+        """Ids or token starts of a whole text.
+
+        Special tokens that are written out in a text are found by the library alone.
+        """
+        if any(token in text for token in self.special):
+            whole = self.pieces.tokenizer.encode(text, add_special_tokens=False)
+            return np.array([start for start, _ in whole.offsets] if self.starts else whole.ids, np.uint32)
         first, *words = cut(text)
         parts = [self.encode(first), *map(self.__getitem__, words)]
         found = np.frombuffer(b"".join(parts), np.uint32)

@@ -12,11 +12,10 @@ from pressledger.llm import token_counts, token_files
 from pressledger.llm.tokens import WordIds, default_tokenizer
 
 TOKENIZER = Tokenizer.from_file(default_tokenizer())
-TOKENIZER.encode_special_tokens = True
 IDS = WordIds(default_tokenizer())
 STARTS = WordIds(default_tokenizer(), starts=True)
 
-ODD = [None, "", " ", "a  b", "\n\n x ", "it's 'sx", "é ü ß", "<|endoftext|>", "x" * 3000, "tab\tand space", "one two\nthree"]
+ODD = [None, "", " ", "a  b", "\n\n x ", "it's 'sx", "é ü ß", "<|endoftext|>", "a <|endoftext|>\nb c", "x" * 3000, "tab\tand space", "one two\nthree"]
 
 
 @settings(max_examples=300, deadline=None)
@@ -24,7 +23,7 @@ ODD = [None, "", " ", "a  b", "\n\n x ", "it's 'sx", "é ü ß", "<|endoftext|>"
 def test_remembered_words_encode_like_the_whole_text(text):
     whole = TOKENIZER.encode(text, add_special_tokens=False)
     assert IDS.of_text(text).tolist() == whole.ids
-    assert STARTS.of_text(text).tolist() == [start for start, _ in whole.offsets] or any(ord(c) > 127 for c in text) or " " in text
+    assert STARTS.of_text(text).tolist() == [start for start, _ in whole.offsets]
 
 
 def test_files_give_back_every_id(spark, documents, tmp_path):
@@ -63,7 +62,8 @@ def test_section_counts_add_up_to_the_whole_document(documents):
         if text is None:
             assert not own
             continue
-        assert sum(r[3] for r in own) == len(TOKENIZER.encode(text, add_special_tokens=False).ids)
+        starts = [start for start, _ in TOKENIZER.encode(text, add_special_tokens=False).offsets]
+        assert [r[3] for r in own] == [sum(a <= start < b for start in starts) for _, a, b, _ in own]
         assert [text[a:b] for _, a, b, _ in own] == [line + "\n" for line in text.split("\n")[:-1]] + [text.split("\n")[-1]]
 
 
