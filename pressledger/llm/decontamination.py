@@ -12,7 +12,9 @@ whole length, and each survivor's edit distance is computed exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +203,19 @@ def item_finder(ids: list[int], texts: list[str]):
     return contained
 
 
+def block_finders(benchmark: DataFrame) -> Iterator[Callable]:
+    """Column functions from lower-cased text to the items it contains, one for each block of the benchmark.
+
+    Blocks have a bounded size. Items without a text or an id are left out.
+    """
+    known = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("bigint"), F.lower("text").alias("text")).distinct()
+    blocks = max(1, math.ceil(known.count() / ITEMS_AT_ONCE))
+    for block in range(blocks):
+        items = sorted(map(tuple, known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()))
+        finder = item_finder([item_id for item_id, _ in items], [text for _, text in items])
+        yield F.arrow_udf(finder, f"array<struct<{','.join(f'{name}:bigint' for name in HIT)}>>")
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Items found in each document: ``doc_id``, ``item_id``, ``first_word``, ``edits``, ``item_words``.
 
@@ -209,21 +224,19 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     gives no rows. The benchmark is searched in blocks of bounded size, each in
     one pass over the documents.
     """
-    known = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("bigint"), F.lower("text").alias("text")).distinct()
-    blocks = max(1, math.ceil(known.count() / ITEMS_AT_ONCE))
-    found = None
-    for block in range(blocks):
-        items = sorted(map(tuple, known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()))
-        finder = item_finder([item_id for item_id, _ in items], [text for _, text in items])
-        contained = F.arrow_udf(finder, f"array<struct<{','.join(f'{name}:bigint' for name in HIT)}>>")
-        rows = docs.where("text is not null").select("doc_id", F.explode(contained(F.lower("text"))).alias("hit")).select("doc_id", "hit.*")
-        found = rows if found is None else found.unionByName(rows)
-    return found
+    texts = docs.where("text is not null")
+    found = [texts.select("doc_id", F.explode(contained(F.lower("text"))).alias("hit")).select("doc_id", "hit.*") for contained in block_finders(benchmark)]
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns."""
-    return docs.join(contained_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that contain no benchmark item, with their columns.
+
+    Every row is judged by its own text; one without a text stays.
+    """
+    for contained in block_finders(benchmark):
+        docs = docs.where(F.size(contained(F.lower("text"))) == 0)
+    return docs
 
 
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,6 +187,11 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.withColumn("quality_score", quality_score(fit_quality_model(docs, labels))("text"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score ``GOOD_FROM`` or more, with their columns."""
+    return docs.where(quality_score(fit_quality_model(docs, labels))("text") >= GOOD_FROM)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every stored document: ``doc_id``, ``held_out``, ``score``, ``predicted`` (1: good)."""
     scored = score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -215,21 +215,38 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return single.unionByName(crossed).select("link.*").distinct()
 
 
+def row_key():
+    """Tells documents apart by id and text, also where an id is repeated or missing; those without one come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and component of every document: ``doc_id``, ``print`` (signed), ``component_id``.
+    """Fingerprint and component of every document: ``doc_id``, ``print`` (signed), ``component_id``, ``component``, ``key``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
-    ``max_bits`` differing bits. Null texts and texts without words have
-    fingerprint 0 and are linked like any other. Repeated rows stay repeated;
-    an empty table gives no rows.
+    ``max_bits`` differing bits, null if no document of the component has an id.
+    ``component`` tells components apart even then, and where an id is repeated.
+    Null texts and texts without words have fingerprint 0 and are linked like any
+    other. Repeated rows stay repeated; an empty table gives no rows.
     """
-    marked = stored(docs.select("doc_id", fingerprint(shingle_words)("text").alias("print")), "simhash-prints")
+    marked = stored(docs.select("doc_id", row_key().alias("key"), fingerprint(shingle_words)("text").alias("print")), "simhash-prints")
     distinct = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     parts = connected_components(distinct.select(F.col("print").alias("node")), fingerprint_links(distinct, max_bits))
     joined = distinct.join(parts.withColumnRenamed("node", "print"), "print")
     least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(joined.join(least, "component").select("print", "component_id"), "simhash-components")
-    return marked.join(named, "print").select("doc_id", "print", "component_id")
+    named = stored(joined.join(least, "component").select("print", "component", "component_id"), "simhash-components")
+    return marked.join(named, "print").select("doc_id", "print", "component_id", "component", "key")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each near-duplicate group, with the input's columns.
+
+    Of different texts under one id, each group keeps its own; of repeated rows,
+    one stays. A document without an id stays only if its group has none with one.
+    """
+    first = near_duplicates(docs).groupBy("component").agg(F.min("key").alias("key"))
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:

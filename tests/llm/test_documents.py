@@ -63,6 +63,22 @@ def test_near_duplicates_match_all_pairs(documents, prose, monkeypatch):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_stages_judge_every_row_by_itself(spark, documents, prose):
+    """Repeated and missing ids, repeated rows and columns that are named like results."""
+    a, b, c, item = (prose(120, seed) for seed in (1, 2, 3, 4))
+    rows = [(5, a), (5, b), (5, b), (3, a), (None, c), (None, c), (7, None), (8, ""), (9, f"{a} {item}"), (9, b)]
+    docs = documents(rows).withColumn("quality_score", F.lit("own")).withColumn("component", F.lit("own"))
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(3, a), (5, b), (None, c), (7, None), (9, f"{a} {item}")], key=str)
+    clean = decontamination.without_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert clean.columns == docs.columns
+    assert sorted(str(r.text) for r in clean.collect()) == sorted(str(text) for _, text in rows if item not in (text or ""))
+    good = quality.good_documents(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert good.count() == len(rows) and {r.quality_score for r in good.collect()} == {"own"}
+    assert [r.doc_id for r in mixing.mixed_documents(documents([(None, c)])).collect()] == [None]
+
+
 def test_thresholds_are_allocated_at_least_cost():
     costs = [[0, 5, 50], [0, 1, 2], [0, 4, 100]]
     cost, thresholds = simhash.allocate(costs, 0)
