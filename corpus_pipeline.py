@@ -8,7 +8,6 @@ keep the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pressledger.llm import decontamination, mixing, quality, simhash, token_files
 from pressledger.llm.tables import read_table, stored
@@ -17,15 +16,12 @@ from pressledger.llm.tokens import default_tokenizer
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = quality.score_documents(docs, read_table(spark, data_dir, "labels"))
-    return scored.where(F.col("quality_score") >= quality.GOOD_FROM).select(*docs.columns)
+    return quality.good_documents(docs, read_table(spark, data_dir, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return simhash.one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
