@@ -4,9 +4,9 @@ Word edits shift all that follows, so texts are first put through the CGK random
 walk (Chakraborty, Goldenberg and Koucký, 2016): it repeats or advances each
 word by a shared coin toss and thereby turns few edits into few differing
 positions. Locality-sensitive hashing then samples a few positions of the walk
-from every window of a document and of every item. Repeating this with fresh
-walks reaches the target recall. What collides is compared over the item's
-whole length, and each survivor's edit distance is computed exactly.
+from every word of a document and from anchors all over every item. Repeating
+this with fresh walks and anchors reaches the target recall, wherever in the
+item the edits are. The exact edit distance decides on all that collides.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ TARGET_RECALL = 0.99
 SAMPLED = 3
 # Share of walk positions on which an item and its edited copy agree, as planned for.
 AGREEMENT = 0.7
-# Least share of agreeing walk positions that is worth an exact comparison.
-WORTH_COMPARING = 0.25
+# Places in every item from which each walk starts.
+ANCHORS = 8
+# Predicted first words this close together are compared at once.
+STARTS_AT_ONCE = 16
 
 LETTERS_AND_DIGITS = byte_set(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(0x80, 0x100)))
 _FILTER_BITS = 18
@@ -51,15 +53,14 @@ def repeats_for(recall: float, agreement: float, sampled: int) -> int:
 
 @dataclass
 class Walk:
-    """One random walk: its coin tosses and the sampled positions, with the items' codes at them."""
+    """One random walk: its coin tosses and sampled steps, with the codes of the items' anchors at them."""
 
     tosses: np.ndarray
     sampled: list[int]
     seen: list[np.ndarray]
     codes: np.ndarray
     items: np.ndarray
-    traces: np.ndarray
-    steps: np.ndarray
+    anchors: np.ndarray
 
 
 def _advance(words: np.ndarray, toss: np.uint64) -> np.ndarray:
@@ -77,37 +78,49 @@ def _slot(codes: np.ndarray) -> np.ndarray:
 
 
 def build_walk(items: list[np.ndarray], members: np.ndarray, seed: int) -> Walk:
-    """A walk over the given items (``members`` index ``items``), sampled within the shortest of them."""
+    """A walk from several anchors in each of the given items (``members`` index ``items``).
+
+    Anchors are drawn from equal stretches of the whole item, so that edits
+    gathered in one place leave most of them intact. Those whose samples would
+    fall on fewer different words than others of the item are passed over.
+    """
     rng = np.random.default_rng(seed)
-    longest = max(len(items[m]) for m in members)
     span = min(16, min(len(items[m]) for m in members))
-    tosses = rng.integers(0, 1 << 63, 3 * longest, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    tosses = rng.integers(0, 1 << 63, span, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     # an early first sample ends most windows' walks at once
     early = int(rng.integers(min(3, span)))
     later = np.arange(early + 1, span)
     sampled = [early, *sorted(rng.choice(later, min(SAMPLED - 1, len(later)), replace=False).tolist())]
-    traces = np.zeros((len(members), 3 * longest), np.uint64)
-    steps = np.zeros(len(members), np.int64)
-    for row, member in enumerate(members):
-        at, words = 0, items[member]
-        for step, toss in enumerate(tosses):
-            if at >= len(words):
-                break
-            traces[row, step] = words[at]
-            steps[row] = step + 1
-            at += int(_advance(words[at : at + 1], toss)[0])
-    codes, seen = np.zeros(len(members), np.uint64), []
-    for step in sampled:
-        codes = _join_codes(codes, traces[:, step])
+    traces, owners, anchors = [], [], []
+    for member in members:
+        words = items[member]
+        at, places = np.arange(len(words)), []
+        for step in range(sampled[-1] + 1):
+            if step in sampled:
+                places.append(at)
+            at = np.minimum(at + _advance(words[np.minimum(at, len(words) - 1)], tosses[step]), len(words))
+        places = np.stack(places)
+        different = np.where(places[-1] < len(words), 1 + (np.diff(places, axis=0) > 0).sum(0), 0)
+        order = rng.permutation(len(words))
+        stretch = order * min(ANCHORS, len(words)) // len(words)
+        best = np.lexsort((-different[order], stretch))
+        chosen = order[best[np.unique(stretch[best], return_index=True)[1]]]
+        chosen = chosen[different[chosen] > 0]
+        traces.append(words[places[:, chosen]])
+        owners.append(np.full(len(chosen), member))
+        anchors.append(chosen)
+    codes, seen = np.zeros(sum(map(len, anchors)), np.uint64), []
+    for words in np.concatenate(traces, axis=1):
+        codes = _join_codes(codes, words)
         table = np.zeros(1 << _FILTER_BITS, bool)
         table[_slot(codes)] = True
         seen.append(table)
     order = np.argsort(codes, kind="stable")
-    return Walk(tosses, sampled, seen, codes[order], members[order], traces[order], steps[order])
+    return Walk(tosses, sampled, seen, codes[order], np.concatenate(owners)[order], np.concatenate(anchors)[order])
 
 
-def candidates(words: np.ndarray, first_codes: np.ndarray, walk: Walk) -> tuple[np.ndarray, np.ndarray]:
-    """(window start, item) for all windows that agree with an item on the sampled and then on enough positions.
+def candidates(words: np.ndarray, first_codes: np.ndarray, walk: Walk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, item, anchor) wherever the walk samples the same words from a place as from an item's anchor.
 
     ``first_codes`` are the words' codes as a first sample, which all walks share.
     """
@@ -126,39 +139,20 @@ def candidates(words: np.ndarray, first_codes: np.ndarray, walk: Walk) -> tuple[
             start, at, codes = start[keep], at[keep], codes[keep]
     low, high = np.searchsorted(walk.codes, codes, "left"), np.searchsorted(walk.codes, codes, "right")
     count = high - low
-    start = np.repeat(start, count)
     row = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    if not len(start):
-        return start, row
-    at, equal = start, np.zeros(len(start), np.int64)
-    steps = walk.steps[row]
-    for step in range(int(steps.max())):
-        here = words[at]
-        equal += (here == walk.traces[row, step]) & (step < steps)
-        at = np.minimum(at + _advance(here, walk.tosses[step]), last)
-    keep = equal >= WORTH_COMPARING * steps
-    return start[keep], walk.items[row[keep]]
-
-
-def edits_within(item: np.ndarray, window: np.ndarray, allowed: int) -> int:
-    """Fewest word insertions, deletions and replacements that turn the item into a beginning of the window.
-
-    An item word that the window lacks takes one edit at least; where that
-    alone exceeds ``allowed``, the number of such words is returned.
-    """
-    if np.array_equal(item, window[: len(item)]):
-        return 0
-    missing = int((~np.isin(item, window)).sum())
-    if missing > allowed:
-        return missing
+    return np.repeat(start, count), walk.items[row], walk.anchors[row]
+
+
+def edits_by_start(item: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """For every place in the window, the fewest edits that turn the item into the words from there up to anywhere."""
     places = np.arange(len(window) + 1)
-    row = places.copy()
-    for i, word in enumerate(item, 1):
+    row, backwards = np.zeros_like(places), window[::-1]
+    for i, word in enumerate(item[::-1], 1):
         new = np.empty_like(row)
         new[0] = i
-        new[1:] = np.minimum(row[:-1] + (window != word), row[1:] + 1)
+        new[1:] = np.minimum(row[:-1] + (backwards != word), row[1:] + 1)
         row = np.minimum.accumulate(new - places) + places
-    return int(row.min())
+    return row[::-1]
 
 
 def item_finder(ids: list[int], texts: list[str]):
@@ -168,6 +162,7 @@ def item_finder(ids: list[int], texts: list[str]):
     for data, bounds in text_slices(column):
         words = find_words(data, bounds, LETTERS_AND_DIGITS)
         items += [words.hash[words.text == i] for i in range(len(bounds) - 1)]
+    different = [frozenset(item.tolist()) for item in items]
     lengths = np.array([len(item) for item in items])
     classes = [np.flatnonzero((lengths >= low) & (lengths < high)) for low, high in ((LEAST_ITEM_WORDS, 8), (8, 16), (16, 1 << 40))]
     repeats = repeats_for(TARGET_RECALL, AGREEMENT, SAMPLED)
@@ -179,15 +174,22 @@ def item_finder(ids: list[int], texts: list[str]):
         if not len(words.text) or not walks:
             return found
         first_codes = _join_codes(np.zeros(len(words.hash), np.uint64), words.hash)
-        pairs = [np.stack(candidates(words.hash, first_codes, walk)) for walk in walks]
+        places, hit, anchors = (np.concatenate(part) for part in zip(*(candidates(words.hash, first_codes, walk) for walk in walks)))
         text_end = np.searchsorted(words.text, np.arange(words.text[-1] + 1), "right")
         text_start = np.searchsorted(words.text, np.arange(words.text[-1] + 1), "left")
-        for start, item in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
-            text = int(words.text[start])
+        near = np.stack((words.text[places], hit, (places - anchors) // STARTS_AT_ONCE))
+        for text, item, group in np.unique(near, axis=1).T.tolist():
             allowed = int((1 - SIMILARITY) * len(items[item]) + 1e-9)
-            edits = edits_within(items[item], words.hash[start : min(start + len(items[item]) + allowed, text_end[text])], allowed)
-            if edits <= allowed:
-                best = edits, start - int(text_start[text])
+            # edits shift the first word, and two walks may also meet after starting some words apart
+            low, high = group * STARTS_AT_ONCE - allowed - STARTS_AT_ONCE, (group + 2) * STARTS_AT_ONCE + len(items[item]) + allowed
+            low = max(low, int(text_start[text]))
+            window = words.hash[low : min(high, text_end[text])]
+            # an item word that the window lacks takes one edit at least
+            if len(different[item].difference(window.tolist())) > allowed:
+                continue
+            edits = edits_by_start(items[item], window)
+            if edits.min() <= allowed:
+                best = int(edits.min()), low + int(edits.argmin()) - int(text_start[text])
                 found[text, item] = min(best, found.get((text, item), best))
         return found
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pressledger.llm import decontamination, language, mixing, quality, quality_rules, simhash
@@ -101,15 +102,34 @@ def test_edited_benchmark_items_are_found(spark, documents, prose):
     assert all(r.edits <= 4 and r.first_word == 50 for r in found)
 
 
-def test_edit_distance_against_a_plain_table():
+def share_found(prose, n: int, edit) -> float:
+    """Share of 20 made-up items of ``n`` words that are found in a text after ``edit(words, i)``."""
+    items = [prose(n, 3000 + i) for i in range(20)]
+    texts = [f"{prose(40, 4000 + i)} {' '.join(edit(text.split(), i))} {prose(40, 5000 + i)}" for i, text in enumerate(items)]
+    found = decontamination.item_finder(list(range(20)), items)(pa.array(texts)).to_pylist()
+    return sum(i in {hit["item_id"] for hit in hits} for i, hits in enumerate(found)) / 20
+
+
+def test_items_with_edits_gathered_in_one_place_are_found(prose):
+    for n, edited in ((12, 2), (60, 3), (60, 12)):
+        for at in (0, (n - edited) // 2, n - edited):
+            assert share_found(prose, n, lambda words, i: [*words[:at], *["edited"] * edited, *words[at + edited :]]) == 1
+        assert share_found(prose, n, lambda words, i: words[edited:]) == 1
+
+
+def test_edits_from_every_start_against_a_plain_table():
     rng = np.random.default_rng(2)
     for _ in range(200):
-        item, window = rng.integers(4, size=rng.integers(1, 9)), rng.integers(4, size=rng.integers(0, 9))
-        table = {(0, j): j for j in range(len(window) + 1)} | {(i, 0): i for i in range(len(item) + 1)}
-        for i, a in enumerate(item, 1):
-            for j, b in enumerate(window, 1):
-                table[i, j] = min(table[i - 1, j] + 1, table[i, j - 1] + 1, table[i - 1, j - 1] + int(a != b))
-        assert decontamination.edits_within(item, window, 99) == min(table[len(item), j] for j in range(len(window) + 1))
+        item, text = rng.integers(4, size=rng.integers(1, 9)), rng.integers(4, size=rng.integers(0, 9))
+        found = decontamination.edits_by_start(item, text)
+        assert len(found) == len(text) + 1
+        for start in range(len(text) + 1):
+            window = text[start:]
+            table = {(0, j): j for j in range(len(window) + 1)} | {(i, 0): i for i in range(len(item) + 1)}
+            for i, a in enumerate(item, 1):
+                for j, b in enumerate(window, 1):
+                    table[i, j] = min(table[i - 1, j] + 1, table[i, j - 1] + 1, table[i - 1, j - 1] + int(a != b))
+            assert found[start] == min(table[len(item), j] for j in range(len(window) + 1))
 
 
 def test_mix_meets_targets_and_repeats_whole_documents(documents, prose):
