@@ -117,6 +117,15 @@ def test_items_with_edits_gathered_in_one_place_are_found(prose):
         assert share_found(prose, n, lambda words, i: words[edited:]) == 1
 
 
+def test_long_items_with_words_left_out_or_put_in_are_found(prose):
+    def left_out(words, i):
+        gone = set(np.random.default_rng(i).choice(len(words), len(words) * 15 // 100, replace=False).tolist())
+        return [word for at, word in enumerate(words) if at not in gone]
+
+    assert share_found(prose, 200, left_out) == share_found(prose, 1000, left_out) == 1
+    assert share_found(prose, 1000, lambda words, i: [word for at, own in enumerate(words) for word in ([own, "added"] if at % 7 == i % 7 else [own])]) == 1
+
+
 def test_edits_from_every_start_against_a_plain_table():
     rng = np.random.default_rng(2)
     for _ in range(200):
