@@ -211,7 +211,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     single = blocks.where("blocks = 1").select(F.explode(links("held_prints", "prints")).alias("link"))
     large = stored(blocks.where("blocks > 1"), "simhash-blocks")
     other = large.select("part", "key", F.col("prints").alias("other_prints"))
-    crossed = large.join(other, ["part", "key"]).select(F.explode(links("held_prints", "other_prints")).alias("link"))
+    # of a key that few fingerprints hold, most blocks have only near ones
+    crossed = large.where(F.size("held_prints") > 0).join(other, ["part", "key"]).select(F.explode(links("held_prints", "other_prints")).alias("link"))
     return single.unionByName(crossed).select("link.*").distinct()
 
 

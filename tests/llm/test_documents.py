@@ -64,6 +64,23 @@ def test_near_duplicates_match_all_pairs(documents, prose, monkeypatch):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_links_where_few_fingerprints_hold_a_key(spark, monkeypatch):
+    """Parts with thresholds above 0, and keys with one held fingerprint whose near ones fill several blocks."""
+    monkeypatch.setattr(simhash, "BLOCK", 4)
+    monkeypatch.setattr(simhash, "plan_parts", lambda *_: [(list(range(21)), 1), (list(range(21, 42)), 1), (list(range(42, 64)), 0)])
+    rng = np.random.default_rng(3)
+    near = [1 << bit for bit in range(43, 63)]
+    far = [int(x) for x in rng.integers(0, 1 << 63, 20)]
+    prints = dict(enumerate(sorted({0, *near, *far, *(x ^ 0b1011 for x in far[:10])})))
+    links = simhash.fingerprint_links(spark.createDataFrame([(x,) for x in prints.values()], "print bigint"), simhash.MAX_BITS).collect()
+    place = {x: i for i, x in prints.items()}
+    component = {i: i for i in prints}
+    for _ in prints:
+        for a, b in links:
+            component[place[a]] = component[place[b]] = min(component[place[a]], component[place[b]])
+    assert component == reference_components(prints)
+
+
 def test_stages_judge_every_row_by_itself(spark, documents, prose):
     """Repeated and missing ids, repeated rows and columns that are named like results."""
     a, b, c, item = (prose(120, seed) for seed in (1, 2, 3, 4))
