@@ -55,8 +55,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray) -> Words:
-    """Maximal runs of bytes for which ``word_byte`` holds, never across texts."""
+def word_edges(data: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all maximal runs of bytes for which ``word_byte`` holds, never across texts."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = word_byte[data]
     opens = inside[:-1].copy()
@@ -66,7 +66,22 @@ def find_words(data: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray) -> W
     closes = inside[:-1] & ~inside[1:]
     lasts = bounds[1:][bounds[1:] > 0] - 1
     closes[lasts] |= inside[lasts]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def word_values(data: np.ndarray, start: np.ndarray, end: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The words themselves as an Arrow array, for exact comparison; they must not overlap."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[start] += 1
+    inside[end] -= 1
+    offsets = np.concatenate(([0], np.cumsum(end - start))).astype(np.int32)
+    letters = data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+    return pa.Array.from_buffers(kind, len(start), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+
+
+def find_words(data: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray) -> Words:
+    """Words as of ``word_edges``, with a hash of each."""
+    start, end = word_edges(data, bounds, word_byte)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_ODD, len(data)), out=sums[1:])
     code = (sums[end] - sums[start]) * _powers(_ODD_INVERSE, len(data) + 1)[start]
