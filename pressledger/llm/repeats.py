@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from pressledger.llm.spans import GAPS, Words, byte_set, find_words, text_slices, word_edges, word_values
-from pressledger.llm.tables import read_table
+from pressledger.llm.tables import read_table, stored
 
 WINDOW_WORDS = 20
 SEED_WORDS = 8
@@ -249,9 +249,12 @@ def without_windows(texts: pa.Array, hashes: pa.Array, repeats: pa.Array) -> pa.
 
 def shared_seeds(texts: DataFrame, block_stretches: int) -> DataFrame:
     """For each text, its seeds that occur more than once in the corpus: ``place``, ``shared``."""
-    marks = texts.select("place", F.explode(seeds("text")).alias("seed"))
+    found = seeds("text")
     blocks = F.ceil(F.col("n") / block_stretches).cast("int").alias("blocks")
-    often = marks.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed", blocks)
+    counts = texts.select(F.explode(found).alias("seed")).groupBy("seed").agg(F.count("*").alias("n"))
+    # stored, so that the join below can be split at a seed that very many texts share
+    often = stored(counts.where("n > 1").select("seed", blocks), "shared-seeds")
+    marks = texts.select("place", F.explode(F.array_distinct(found)).alias("seed"))
     return marks.join(often, "seed").groupBy("place").agg(F.collect_set(F.struct("seed", "blocks")).alias("shared"))
 
 
