@@ -12,7 +12,7 @@ shorter parts are frequent in the whole corpus are counted at all.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +32,7 @@ PHRASES_PER_LANGUAGE = 2000
 # The score of a phrase whose parts occur nowhere else.
 SCORE_SCALE = 1_000_000
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 24 << 20
 # Pairs of words are counted in square tiles of this many codes a side ...
 TILE = 1024
 # ... by direct address where at least one in this many cells is filled.
@@ -60,24 +60,28 @@ def chunk_row(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def chunk_packer(chunk_bytes: int):
-    """A function from rows of (lang, text) to one row per chunk: ``lang``, ``words``, ``counts``, ``sequence``."""
+    """A function from rows of (lang, text) to one row per chunk: ``lang``, ``words``, ``counts``, ``sequence``.
 
-    def rows(held: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in held.items():
-            words, counts, sequence = chunk_row(texts)
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in (words, counts, sequence)]
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), *lists], ["lang", "words", "counts", "sequence"])
+    When the texts held reach ``chunk_bytes``, those of the language with most text become a chunk.
+    """
+
+    def chunk(lang: str, texts: list[str]) -> pa.RecordBatch:
+        words, counts, sequence = chunk_row(texts)
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in (words, counts, sequence)]
+        return pa.RecordBatch.from_arrays([pa.array([lang]), *lists], ["lang", "words", "counts", "sequence"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(list), 0
+        held, sizes = defaultdict(list), Counter()
         for batch in batches:
-            for lang, text in zip(*batch.columns):
-                held[lang.as_py()].append(text.as_py())
-                size += len(text.as_py())
-                if size >= chunk_bytes:
-                    yield from rows(held)
-                    held, size = defaultdict(list), 0
-        yield from rows(held)
+            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+                held[lang].append(text)
+                sizes[lang] += len(text)
+                if sizes.total() >= chunk_bytes:
+                    largest = max(sizes, key=sizes.get)
+                    yield chunk(largest, held.pop(largest))
+                    del sizes[largest]
+        for lang, texts in held.items():
+            yield chunk(lang, texts)
 
     return pack
 
@@ -149,8 +153,8 @@ def frequent(counted: DataFrame, least: int) -> DataFrame:
 
     A phrase has one row per chunk, however often it occurs.
     """
-    # the hash makes the sort compare numbers instead of texts
-    same = Window.partitionBy(F.xxhash64("lang", "phrase"), "lang", "phrase")
+    # the phrase first, as a sort is fastest where the first column differs most
+    same = Window.partitionBy("phrase", "lang")
     return stored(counted.withColumn("total", F.sum("count").over(same)).where(F.col("total") >= least).drop("count"), "phrases")
 
 
