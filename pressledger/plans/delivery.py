@@ -39,8 +39,8 @@ def reports_in_delivery_order(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = []
     for partner, report, record in DELIVERIES:
         path = os.path.join(publish_root(spark), "delivery", partner.lower())
-        write_ordered_csv(report(inputs), path, record)
-        delivered.append(delivered_rows(spark, path, partner, record))
+        folder = write_ordered_csv(report(inputs), path, record)
+        delivered.append(delivered_rows(spark, folder, partner, record))
     return reduce(DataFrame.unionByName, delivered)
 
 

@@ -29,6 +29,12 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
+    def replaced(self, name: str, table: DataFrame) -> Inputs:
+        """The same tables with another one under ``name``, such as an earlier extract."""
+        other = Inputs(self.spark, self.data_dir, self.as_of)
+        other._tables = self._tables | {name: table}
+        return other
+
     def small(self, name: str) -> bool:
         """True when the stored lookup's files are small enough to broadcast what is derived from them."""
         stats = self[name]._jdf.queryExecution().optimizedPlan().stats()

@@ -18,6 +18,7 @@ from pressledger.plans import ridgeport as R
 from pressledger.plans.inputs import Inputs
 from pressledger.session import checkpoint_dir, publish_root
 from pressledger.sinks.publish import publish_partitions
+from pressledger.sinks.versions import VersionedFolder
 from pressledger.sources.tables import table_path
 
 PARTITION_SCHEMA = T.StructType(
@@ -53,6 +54,28 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).withColumn("period", F.col("period").cast("bigint"))
 
 
+# ---------------------------------------------------------------- report in versions
+
+
+def publish_report_version(inputs: Inputs, path: str) -> int:
+    """Publish the Northfield report as a new version below ``path``; return its number."""
+    return VersionedFolder(inputs.spark, path).publish_table(N.job_report(inputs))
+
+
+def report_versions(spark: SparkSession, path: str) -> DataFrame:
+    """What readers find below ``path``: ``version``, ``rows``, ``revenue``, ``current``, one row per complete version."""
+    reports = VersionedFolder(spark, path)
+    numbers = reports.versions()
+    found = [
+        reports.read_table(number).agg(F.count(F.lit(1)).alias("rows"), F.sum(N.TOTAL).cast(AMOUNT_TYPE).alias("revenue"))
+        .select(F.lit(number).alias("version"), "rows", "revenue", F.lit(number == max(numbers)).alias("current"))
+        for number in numbers
+    ]
+    if not found:
+        return spark.createDataFrame([], "version int, rows bigint, revenue decimal(18,4), current boolean")
+    return reduce(DataFrame.unionByName, found)
+
+
 # ---------------------------------------------------------------- restartable batch
 
 # Report builders of the batch, in run order.
@@ -75,16 +98,11 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     Listing uses the binary-file source without reading any file content.
     """
     paths = [table_path(data_dir, t) for t in BATCH_TABLES]
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
-    )
-    digest = hashlib.sha256()
-    for row in listing:
-        digest.update(f"{row.path}|{row.length}|{row.modificationTime}\n".encode())
-    return digest.hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    # sums of hashes don't depend on the order of the files, so none are gathered
+    file = F.struct("path", "length", "modificationTime")
+    sums = files.agg(*[F.sum(F.xxhash64(F.lit(seed), file).cast("decimal(38,0)")) for seed in range(2)]).first()
+    return hashlib.sha256(repr(tuple(sums)).encode()).hexdigest()[:16]
 
 
 def _committed(spark: SparkSession, path: str) -> bool:

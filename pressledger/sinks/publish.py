@@ -1,10 +1,9 @@
-"""Publishing tables: whole-table overwrite, partition replacement and a
-restartable multi-report batch.
+"""Publishing tables: whole tables and ordered files in versions, and partition replacement.
 
-Every write goes through Spark's committer, so a task lost mid-write is
-retried and a failed job leaves the previous table in place. Partitioned
-publishing replaces only the partitions present in the written data
-(dynamic partition overwrite); other partitions stay untouched.
+Whole tables and files are published as new versions (see ``sinks.versions``), so
+a run that fails leaves the previous one in place. Partitioned publishing
+replaces only the partitions present in the written data (dynamic partition
+overwrite); nothing is replaced before all of them are written.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressledger.session import publish_root
+from pressledger.sinks.versions import VersionedFolder
 
 
 def published_path(spark: SparkSession, name: str) -> str:
@@ -22,10 +22,9 @@ def published_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, *, fmt: str = "parquet") -> DataFrame:
-    """Overwrite the published table ``name`` with ``df``; return the table as written."""
-    path = published_path(spark, name)
-    df.write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+    """Publish ``df`` as the new version of the table ``name``; return the table as written."""
+    table = VersionedFolder(spark, published_path(spark, name))
+    return table.read_table(table.publish_table(df, fmt), fmt)
 
 
 def publish_partitions(
@@ -46,15 +45,18 @@ def publish_partitions(
     )
 
 
-def write_ordered_csv(df: DataFrame, path: str, order_column: str, *, rows_per_file: int = 1_000_000) -> None:
-    """Replace ``path`` by headed CSV files that, read in the order of their names, hold ``df`` sorted by a column."""
-    (
+def write_ordered_csv(df: DataFrame, path: str, order_column: str, *, rows_per_file: int = 1_000_000) -> str:
+    """Publish headed CSV files that, read in the order of their names, hold ``df`` sorted by a column.
+
+    They become the new version below ``path``; returns their folder.
+    """
+    files = (
         df.orderBy(F.col(f"`{order_column}`"))
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", rows_per_file)
-        .csv(path)
     )
+    versions = VersionedFolder(df.sparkSession, path)
+    return versions.folder(versions.publish(files.csv))

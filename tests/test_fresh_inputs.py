@@ -16,7 +16,12 @@ from pressledger.streaming.conflicts import LINE_SCHEMA, current_conflicts, trac
 @pytest.fixture
 def own_data(sf_tiny, tmp_path) -> str:
     """A copy of the smallest tables that a test may change."""
-    return shutil.copytree(sf_tiny, tmp_path / "tables")
+    copy = tmp_path / "tables"
+    copy.mkdir()
+    # contents alone: the stored tables may be read-only
+    for name in os.listdir(sf_tiny):
+        shutil.copyfile(os.path.join(sf_tiny, name), copy / name)
+    return str(copy)
 
 
 def replace_table(spark, folder: str, name: str, change) -> None:
