@@ -15,6 +15,7 @@ from pressledger.operators import tagging as T
 from pressledger.operators.conflicts import resolve_flag_conflicts
 from pressledger.plans.inputs import Inputs
 from pressledger.sinks.layout import project_layout
+from pressledger.sources.csv import read_csv_extract
 from pressledger.sources.tables import ORDER_COLUMN, apply_null_tokens
 
 PARTNER = L.BAYHAVEN
@@ -43,6 +44,14 @@ def insert_lines_read(inputs: Inputs) -> DataFrame:
     return apply_null_tokens(inputs["insert_lines"])
 
 
+def read_insert_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Insert lines straight from Bayhaven's CSV export, numbered by ``src_row`` in file order.
+
+    Has the columns of ``insert_lines_read``, so the jobs of this module take either.
+    """
+    return read_csv_extract(spark, path)
+
+
 def insert_flag_resolution(inputs: Inputs) -> DataFrame:
     """Insert lines with conflicting immigration flags settled from the list."""
     return resolve_flag_conflicts(

@@ -14,7 +14,8 @@ from pressledger.plans import ridgeport as R
 from pressledger.plans.inputs import Inputs
 from pressledger.session import publish_root
 from pressledger.sinks.publish import write_ordered_csv
-from pressledger.sources.tables import ORDER_COLUMN, read_csv_rows
+from pressledger.sources.csv import read_csv_rows
+from pressledger.sources.tables import ORDER_COLUMN
 
 # Partner, report, and the column that both orders the report and names its rows.
 DELIVERIES = (

@@ -11,11 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
-
-from pressledger.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast
 
 ORDER_COLUMN = "src_row"
 
@@ -80,65 +76,3 @@ def apply_null_tokens(df: DataFrame, tokens=CSV_NULL_TOKENS) -> DataFrame:
         else:
             exprs.append(quoted)
     return df.selectExpr(*exprs)
-
-
-def attach_source_row(df: DataFrame, column: str = ORDER_COLUMN) -> DataFrame:
-    """Number the rows of a freshly scanned file source in file order.
-
-    Spark keeps no row order, so the position is rebuilt from the scan: each
-    file split is identified by its path and start offset, rows inside a split
-    are consecutive in ``monotonically_increasing_id``. One small aggregate per
-    split gives its row count; splits sorted by (path, start) give offsets.
-    Must be applied directly on a scan, before any shuffle.
-    """
-    tagged = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_split_path"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_split_id"),
-    )
-    splits = tagged.groupBy("_split_path", "_split_start").agg(
-        F.count(F.lit(1)).alias("_split_rows"), F.min("_split_id").alias("_split_first")
-    )
-    # One row per file split: bounded by the file layout, not by data size.
-    w = Window.orderBy("_split_path", "_split_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_split_path",
-        "_split_start",
-        "_split_first",
-        F.coalesce(F.sum("_split_rows").over(w), F.lit(0)).alias("_split_offset"),
-    )
-    # Splits are at most one per file plus one per scan partition; both are
-    # known from planning, so the side is broadcast only under that bound.
-    max_splits = len(df.inputFiles()) + df.rdd.getNumPartitions()
-    return (
-        tagged.join(maybe_broadcast(offsets, max_splits <= MAX_BROADCAST_ROWS), ["_split_path", "_split_start"])
-        .withColumn(column, F.col("_split_offset") + F.col("_split_id") - F.col("_split_first"))
-        .drop("_split_path", "_split_start", "_split_id", "_split_first", "_split_offset")
-    )
-
-
-def read_csv_rows(
-    spark: SparkSession, path: str, *, multiline: bool = True, row_column: str = ORDER_COLUMN
-) -> DataFrame:
-    """Read headed CSV files as text, with ``row_column`` numbering their rows from 0 in file order.
-
-    ``multiline`` allows quoted cells with newlines, as in free-text booking
-    notes; such files are read whole per file, so parallelism comes from the
-    number of files.
-    """
-    return attach_source_row(
-        spark.read.option("header", True)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(path),
-        row_column,
-    )
-
-
-def read_csv_extract(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV export as ``read_csv_rows`` does, with null tokens applied."""
-    return apply_null_tokens(read_csv_rows(spark, path, multiline=multiline))

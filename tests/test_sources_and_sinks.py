@@ -18,7 +18,7 @@ from pressledger.plans import publishing
 from pressledger.plans.inputs import Inputs
 from pressledger.plans.publishing import publish_job_report, read_partitioned, run_partner_batch
 from pressledger.sinks.workbook import encode_workbook
-from pressledger.sources.tables import read_csv_extract
+from pressledger.sources.csv import read_csv_extract
 from pressledger.sources.typing import market_job_lines_typed, order_lines_strict_typed
 from pressledger.sources.workbook import decode_sheet
 from pressledger.streaming.conflicts import current_conflicts, track_conflicts
@@ -201,7 +201,7 @@ def test_workbook_export_splits_repeated_rows_and_accepts_file_uris(spark):
 
 
 def test_csv_row_numbers_match_with_and_without_a_broadcast(spark, monkeypatch):
-    import pressledger.sources.tables as tables
+    import pressledger.sources.csv as csv
 
     folder = tempfile.mkdtemp(prefix="csv-many-")
     # Several made-up files, one with a quoted multi-line cell, so rows span splits and files.
@@ -210,7 +210,7 @@ def test_csv_row_numbers_match_with_and_without_a_broadcast(spark, monkeypatch):
             os.path.join(folder, f"part{f}.csv"), index=False
         )
     broadcast_rows = sorted((r["src_row"], r["OrderURN"]) for r in read_csv_extract(spark, folder).collect())
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(csv, "MAX_BROADCAST_ROWS", 0)
     shuffled_rows = sorted((r["src_row"], r["OrderURN"]) for r in read_csv_extract(spark, folder).collect())
     assert broadcast_rows == shuffled_rows
     assert [n for n, _ in broadcast_rows] == list(range(15))
