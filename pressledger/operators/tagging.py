@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pressledger.functions.dates import format_short_date, parse_date
+from pressledger.functions.dates import format_short_date, parse_timestamp
 from pressledger.functions.text import fold, key_fold, key_fold_numeric, key_strip, strip
 from pressledger.operators.joins import maybe_broadcast
 from pressledger.operators.lookups import PLACEHOLDER_REPS, POOL_REP
-from pressledger.sources.tables import require_columns
+from pressledger.sources.tables import ORDER_COLUMN, require_columns
 
 MSP = "MSP"
 NON_MSP = "Non-MSP"
@@ -30,11 +30,11 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _as_date(df: DataFrame, name: str) -> Column:
-    """A fact date column as a date, whether stored typed or as text."""
+def _moment(df: DataFrame, name: str) -> Column:
+    """A fact date column with its time of day, whether stored typed or as text."""
     if isinstance(df.schema[name].dataType, T.StringType):
-        return parse_date(_c(name))
-    return _c(name).cast("date")
+        return parse_timestamp(_c(name))
+    return _c(name).cast("timestamp_ntz")
 
 
 # ---------------------------------------------------------------- reps
@@ -108,6 +108,40 @@ def override_section_reps(
     return facts.withColumns(updates)
 
 
+def recredit_listed_jobs(
+    facts: DataFrame,
+    unassigned: DataFrame,
+    *,
+    section: str,
+    job_column: str,
+    section_column: str,
+    rep_column: str,
+    tag_column: str,
+    small: bool = True,
+) -> DataFrame:
+    """Credit every listed job to its listed agent, whoever its rep is; adds ``source``.
+
+    First, jobs whose section contains ``section`` (case-sensitive) go to the pool.
+    Then listed jobs go to the agent of their last row that names one; the job
+    number must match exactly. Both count as ``Non-MSP``. ``source`` tells which
+    step decided: ``list``, ``section`` or ``none``.
+    """
+    agents = (
+        unassigned.where(F.col("MSP_Agent").isNotNull())
+        .groupBy(F.col("Job_No").alias("_listed_job"))
+        .agg(F.max_by("MSP_Agent", ORDER_COLUMN).alias("_agent"))
+    )
+    out = facts.join(maybe_broadcast(agents, small), _c(job_column) == F.col("_listed_job"), "left")
+    pooled = F.coalesce(F.contains(_c(section_column), F.lit(section)), F.lit(False))
+    source = F.when(F.col("_agent").isNotNull(), "list").when(pooled, "section").otherwise("none")
+    updates = {
+        "source": source,
+        rep_column: F.coalesce("_agent", F.when(pooled, POOL_REP), _c(rep_column)),
+        tag_column: F.when(source != "none", NON_MSP).otherwise(_c(tag_column)),
+    }
+    return out.withColumns(updates).drop("_listed_job", "_agent")
+
+
 # ---------------------------------------------------------------- strategic accounts
 
 
@@ -153,8 +187,7 @@ def tag_strategic_accounts(
         sales.append(F.col(f"_sp{i}"))
         kinds.append((F.col(f"_k{i}").isNotNull(), kind))
     end = F.coalesce(*ends)
-    issued = _as_date(facts, date_column).cast("timestamp_ntz")
-    flag = F.when(issued < end, F.lit(1)).otherwise(F.lit(0))
+    flag = F.when(_moment(facts, date_column) < end, F.lit(1)).otherwise(F.lit(0))
     updates = {"_end_date": end, output_column: flag}
     matched = F.lit(None).cast("string")
     for hit, kind in reversed(kinds):
@@ -217,8 +250,7 @@ def tag_welcome_back(
     require_columns(facts, [order_column, date_column], "facts")
     side = maybe_broadcast(end_dates.select(F.col("order_key").alias("_wk"), F.col("end_date").alias("_wend")), small)
     out = facts.join(side, fold(strip(_c(order_column).cast("string"))) == F.col("_wk"), "left")
-    issued = _as_date(facts, date_column).cast("timestamp_ntz")
-    return out.withColumn(output_column, F.when(issued < F.col("_wend"), F.lit(1)).otherwise(F.lit(0))).drop(
+    return out.withColumn(output_column, F.when(_moment(facts, date_column) < F.col("_wend"), F.lit(1)).otherwise(F.lit(0))).drop(
         "_wk", "_wend"
     )
 

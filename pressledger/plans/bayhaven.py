@@ -163,7 +163,7 @@ listed AS (
   WHERE {Q.contains_folded('Company', "'Bayhaven'")} AND Order_Number IS NOT NULL GROUP BY 1),
 accounts AS (
   SELECT f.*,
-         CASE WHEN CAST({Q.date('f.Insert_Date')} AS TIMESTAMP) < coalesce(a.end_date, n.end_date) THEN 1 ELSE 0 END AS flag0,
+         CASE WHEN {Q.timestamp('f.Insert_Date')} < coalesce(a.end_date, n.end_date) THEN 1 ELSE 0 END AS flag0,
          a.sp AS asp, n.sp AS nsp
   FROM fixed f
   LEFT JOIN acct a ON {Q.key_fold_numeric('f.CustomerURN')} = a.key

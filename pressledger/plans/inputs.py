@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,30 @@ DEFAULT_AS_OF = _dt.date(2025, 9, 17)
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+# Reps whose death notices go to the pool; jobs may pass other names (exact, case-sensitive).
+POOL_SECTION_REPS = (
+    "Rasmussen, İlkay",
+    "Engström, Rafael",
+    "Baptiste, Jun",
+    "Szabó, Elif",
+    "Dunmore, Viktor",
+)
+
+
 class Inputs:
     """Tables of one data folder, opened once per job, so that every job sees the files as they are."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        as_of: _dt.date = DEFAULT_AS_OF,
+        pool_section_reps: Sequence[str] = POOL_SECTION_REPS,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
+        self.pool_section_reps = tuple(pool_section_reps)
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -31,7 +49,7 @@ class Inputs:
 
     def replaced(self, name: str, table: DataFrame) -> Inputs:
         """The same tables with another one under ``name``, such as an earlier extract."""
-        other = Inputs(self.spark, self.data_dir, self.as_of)
+        other = Inputs(self.spark, self.data_dir, self.as_of, self.pool_section_reps)
         other._tables = self._tables | {name: table}
         return other
 

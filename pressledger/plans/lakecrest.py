@@ -7,44 +7,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressledger.functions import sqltext as Q
 from pressledger.sinks.layout import project_layout
 from pressledger.sinks.publish import write_table
+from pressledger.sources.tables import read_table
 from pressledger.sources.typing import apply_strict_types
 
 # Declared invoice extract types: strict numbers and lenient dates; the rest is text.
-INVOICE_DECIMAL = ("Parent Acct #", "Child Acct #", "Fiscal Period #", "Fiscal Week #", "Revenue")
-INVOICE_DATES = ("Entry Date", "Issue Date", "Invoice Date")
+INVOICE_DECIMAL = ("Parent_Acct_No", "Child_Acct_No", "Fiscal_Period_No", "Fiscal_Week_No", "Revenue")
+INVOICE_DATES = ("Entry_Date", "Issue_Date", "Invoice_Date")
 
-# Published column order; names the extract does not carry are skipped.
+# Published column order.
 REPORT_LAYOUT = (
-    "Parent Account",
-    "Parent Acc. #",
-    "Child Account",
-    "Child Acc. #",
-    "Child Account.1",
-    "Child Acct #",
-    "Business Unit",
-    "Job #",
-    "Order #",
-    "Issue Date",
-    "Invoice Date",
-    "Invoice #",
+    "Parent_Acct",
+    "Parent_Acct_No",
+    "Child_Acct",
+    "Child_Acct_No",
+    "Business_Unit",
+    "Job_No",
+    "Order_No",
+    "Issue_Date",
+    "Invoice_Date",
+    "Invoice_No",
     "Revenue",
-    "Channel Group",
-    "Edition Pub",
-    "Fiscal Week #",
+    "Channel_Group",
+    "Edition_Pub",
+    "Fiscal_Week_No",
     "Section",
-    "Ad Vertical",
-    "Classification Description",
-    "Team Name",
-    "Fiscal Period #",
-    "Entry Date",
-    "Employee Name",
-    "NCS ordertaker",
-    "iPub Legal ordertaker",
-    "iPub Obit ordertaker",
-    "RevenueDate",
-    "Strategic Flag",
+    "Ad_Vertical",
+    "Classification",
+    "Sales_Team_Name",
+    "Fiscal_Period_No",
+    "Entry_Date",
+    "Sales_Rep",
+    "Order_Taker",
 )
 
 
@@ -54,6 +50,14 @@ def invoice_report(invoices: DataFrame) -> DataFrame:
     return project_layout(typed, REPORT_LAYOUT)
 
 
-def publish_invoice_report(spark: SparkSession, invoices: DataFrame, name: str = "reports/lakecrest_invoice_report") -> DataFrame:
+def lakecrest_invoice_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, project and publish the invoice report; return the published table."""
-    return write_table(spark, invoice_report(invoices), name)
+    return write_table(spark, invoice_report(read_table(spark, data_dir, "lakecrest_invoices")), "reports/lakecrest_invoice_report")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LAKECREST_INVOICE_REPORT_SQL = f"""
+SELECT {", ".join(REPORT_LAYOUT)} FROM (
+  SELECT * REPLACE ({", ".join(f"{Q.date(c)} AS {c}" for c in INVOICE_DATES)}) FROM lakecrest_invoices)
+"""

@@ -18,7 +18,7 @@ from pressledger.operators import lookups as L
 from pressledger.operators import tagging as T
 from pressledger.operators.joins import maybe_broadcast
 from pressledger.operators.rollup import COUNT_COLUMN, rollup_first_sum_count
-from pressledger.plans.inputs import Inputs
+from pressledger.plans.inputs import POOL_SECTION_REPS, Inputs
 from pressledger.sinks.layout import project_layout
 from pressledger.sources.tables import ORDER_COLUMN, require_columns
 from pressledger.sources.typing import market_job_lines_typed
@@ -34,14 +34,6 @@ REVENUE_DATE = "Revenue Date"
 
 # Section whose death notices are credited to the pool for the listed reps.
 POOL_SECTION = "Pool Death Notices"
-# Reps whose death notices on that section are credited to the pool (exact, case-sensitive).
-POOL_SECTION_REPS = (
-    "Rasmussen, İlkay",
-    "Engström, Rafael",
-    "Baptiste, Jun",
-    "Szabó, Elif",
-    "Dunmore, Viktor",
-)
 
 # Published column order; names not produced by the job are skipped.
 REPORT_LAYOUT = (
@@ -171,6 +163,37 @@ def job_rep_tags(inputs: Inputs) -> DataFrame:
     )
 
 
+def jobs_with_rep_tag(inputs: Inputs, tag: str) -> DataFrame:
+    """Jobs whose rep carries a tag, with what a reviewer needs to judge it."""
+    return job_rep_tags(inputs).where(F.col(f"`{REP_TAG}`") == tag).select(
+        "Job_Number", "Pub", "Section", "Child_Acct_Name", REP, F.col(f"`{TOTAL}`").alias("revenue")
+    )
+
+
+def listed_agent_credit(inputs: Inputs) -> DataFrame:
+    """Every job with rep and tag before and after listed jobs go to their listed agents."""
+    before = job_rep_tags(inputs).withColumns({"rep_before": F.col(REP), "tag_before": F.col(f"`{REP_TAG}`")})
+    after = T.recredit_listed_jobs(
+        before,
+        inputs["unassigned_jobs"],
+        section=POOL_SECTION,
+        job_column=BARE_JOB,
+        section_column="Section",
+        rep_column=REP,
+        tag_column=REP_TAG,
+        small=inputs.small("unassigned_jobs"),
+    )
+    return after.select(
+        "Job_Number",
+        F.col(f"`{TOTAL}`").alias("revenue"),
+        "rep_before",
+        "tag_before",
+        F.col(REP).alias("rep_after"),
+        F.col(f"`{REP_TAG}`").alias("tag_after"),
+        "source",
+    )
+
+
 def job_placeholder_reps(inputs: Inputs) -> DataFrame:
     """Jobs after re-crediting placeholder reps and the pool-section override."""
     jobs = T.reassign_placeholder_reps(
@@ -184,7 +207,7 @@ def job_placeholder_reps(inputs: Inputs) -> DataFrame:
     return T.override_section_reps(
         jobs,
         section=POOL_SECTION,
-        rep_names=POOL_SECTION_REPS,
+        rep_names=inputs.pool_section_reps,
         section_column="Section",
         rep_column=REP,
         tag_column=REP_TAG,
@@ -276,6 +299,16 @@ def northfield_job_rep_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_rep_tags(Inputs(spark, data_dir))
 
 
+def non_msp_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Northfield jobs whose rep isn't a listed agent, for review."""
+    return jobs_with_rep_tag(Inputs(spark, data_dir), T.NON_MSP)
+
+
+def listed_agent_recredit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes if every job on the unassigned-job list goes to its listed agent."""
+    return listed_agent_credit(Inputs(spark, data_dir))
+
+
 def northfield_job_placeholder_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Northfield jobs after placeholder re-crediting."""
     return job_placeholder_reps(Inputs(spark, data_dir))
@@ -406,6 +439,22 @@ JOB_REP_TAGS_SQL = JOB_STEPS_SQL + f"""
 SELECT {_JOB_COLUMNS}, Full_Name_LF, tag0 AS "MSP/non-MSP" FROM flagged
 """
 
+NON_MSP_JOBS_SQL = JOB_STEPS_SQL + """
+SELECT Job_Number, Pub, Section, Child_Acct_Name, Full_Name_LF, "Sum of 'Revenue'" AS revenue FROM flagged WHERE tag0 = 'Non-MSP'
+"""
+
+LISTED_AGENT_RECREDIT_SQL = JOB_STEPS_SQL + f"""
+, agent_of AS (SELECT Job_No, arg_max(MSP_Agent, src_row) AS agent FROM unassigned_jobs WHERE MSP_Agent IS NOT NULL GROUP BY Job_No),
+steps AS (
+  SELECT f.*, a.agent, coalesce(contains(Section, '{POOL_SECTION}'), false) AS in_section
+  FROM flagged f LEFT JOIN agent_of a ON a.Job_No = f."Job Number +")
+SELECT Job_Number, "Sum of 'Revenue'" AS revenue, Full_Name_LF AS rep_before, tag0 AS tag_before,
+       CASE WHEN agent IS NOT NULL THEN agent WHEN in_section THEN 'Pool, Pool' ELSE Full_Name_LF END AS rep_after,
+       CASE WHEN agent IS NOT NULL OR in_section THEN 'Non-MSP' ELSE tag0 END AS tag_after,
+       CASE WHEN agent IS NOT NULL THEN 'list' WHEN in_section THEN 'section' ELSE 'none' END AS source
+FROM steps
+"""
+
 JOB_PLACEHOLDER_REPS_SQL = JOB_STEPS_SQL + f"""
 SELECT {_JOB_COLUMNS}, CASE WHEN pool_hit THEN 'Pool, Pool' ELSE rep1 END AS Full_Name_LF,
        CASE WHEN pool_hit THEN 'Non-MSP' ELSE tag1 END AS "MSP/non-MSP"

@@ -16,6 +16,7 @@ from pressledger.operators import conflicts as C
 from pressledger.operators import lookups as L
 from pressledger.operators import tagging as T
 from pressledger.operators.rollup import rollup_first_sum_count
+from pressledger.plans import lakecrest
 from pressledger.sinks.layout import project_layout
 
 
@@ -229,3 +230,55 @@ def test_no_key_pairs_fails(spark):
     facts = spark.createDataFrame([(1, "x")], "src_row long, d string")
     with pytest.raises(ValueError):
         T.tag_strategic_accounts(facts, facts, key_pairs=[], date_column="d", output_column="f")
+
+
+def test_death_notices_of_named_reps_go_to_the_pool(spark):
+    section = "Pool Death Notices"
+    facts = spark.createDataFrame(
+        [(1, section, "Doe, Ann", "MSP"), (2, f" {section} ", " Doe, Ann ", "MSP"), (3, section, "doe, ann", "MSP"),
+         (4, section.lower(), "Doe, Ann", "MSP"), (5, f"{section} East", "Doe, Ann", "MSP"), (6, None, "Doe, Ann", "MSP"), (7, section, None, "MSP")],
+        "src_row long, section string, rep string, tag string",
+    )
+    out = T.override_section_reps(
+        facts, section=section, rep_names=["Doe, Ann"], section_column="section", rep_column="rep", tag_column="tag"
+    )
+    changed = [("Pool, Pool", "Non-MSP")] * 2
+    assert rows(out, "rep", "tag") == [*changed, *[("doe, ann", "MSP")], *[("Doe, Ann", "MSP")] * 3, (None, "MSP")]
+
+
+def test_every_listed_job_goes_to_its_last_named_agent(spark):
+    facts = spark.createDataFrame(
+        [(1, "7", "News", "Doe, Ann"), (2, "8", "x Pool Death Notices", "Doe, Ann"), (3, "9", "Pool Death Notices", None), (4, None, None, "Doe, Ann")],
+        "src_row long, job string, section string, rep string",
+    ).withColumn("tag", F.lit("MSP"))
+    listed = spark.createDataFrame(
+        [("7", " Roe, Bo ", 1), ("7", None, 2), ("9", "Roe, Bo", 3), ("9", "Poe, Cy", 4), (" 8", "Roe, Bo", 5), ("8.0", "Roe, Bo", 6), (None, "Roe, Bo", 7)],
+        "Job_No string, MSP_Agent string, src_row long",
+    )
+    out = T.recredit_listed_jobs(
+        facts, listed, section="Pool Death Notices", job_column="job", section_column="section", rep_column="rep", tag_column="tag"
+    )
+    assert rows(out, "rep", "tag", "source") == [
+        (" Roe, Bo ", "Non-MSP", "list"), ("Pool, Pool", "Non-MSP", "section"), ("Poe, Cy", "Non-MSP", "list"), ("Doe, Ann", "MSP", "none")]
+
+
+def test_the_time_of_day_counts_when_dates_are_compared(spark):
+    facts = spark.createDataFrame([(1, "42", "2024-06-30 11:59:59"), (2, "42", "2024-06-30 12:00:00")], "src_row long, acct string, d string")
+    accounts = spark.createDataFrame(
+        [("Bayhaven", "42", None, "2024-06-30 12:00:00", None, 10)],
+        "Company string, Account_Number string, Complete_Name string, Strategic_End_Date string, Salesperson string, src_row long",
+    )
+    keys = L.strategic_account_keys(L.partner_strategic_accounts(accounts, "Bayhaven"))
+    out = T.tag_strategic_accounts(facts, keys, key_pairs=[("acct", "account")], date_column="d", output_column="f")
+    assert rows(out, "f") == [(1,), (0,)]
+
+
+def test_invoices_keep_their_values_and_fail_on_a_bad_number(spark):
+    invoices = spark.createDataFrame(
+        [(" Acme ", "12.0", "1/5/2025", "-3.5", "x")], "Parent_Acct string, Parent_Acct_No string, Issue_Date string, Revenue string, extra string"
+    )
+    out = lakecrest.invoice_report(invoices)
+    assert out.columns == ["Parent_Acct", "Parent_Acct_No", "Issue_Date", "Revenue"]
+    assert tuple(out.first()) == (" Acme ", 12.0, dt.date(2025, 1, 5), -3.5)
+    with pytest.raises(ValueError, match="Revenue"):
+        lakecrest.invoice_report(invoices.withColumn("Revenue", F.lit("1,200.00")))

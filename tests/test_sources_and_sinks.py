@@ -4,9 +4,12 @@ force computed here. Input rows are made up for the tests."""
 
 from __future__ import annotations
 
+import io
 import os
 import random
 import tempfile
+import tracemalloc
+import zipfile
 
 import pandas as pd
 import pytest
@@ -20,7 +23,7 @@ from pressledger.plans.publishing import publish_job_report, read_partitioned, r
 from pressledger.sinks.workbook import encode_workbook
 from pressledger.sources.csv import read_csv_extract
 from pressledger.sources.typing import market_job_lines_typed, order_lines_strict_typed
-from pressledger.sources.workbook import decode_sheet
+from pressledger.sources.workbook import SharedStrings, sheet_rows
 from pressledger.streaming.conflicts import current_conflicts, track_conflicts
 
 from .conftest import data_root
@@ -67,13 +70,42 @@ def test_csv_round_trip_keeps_rows_and_file_order(spark):
 
 def test_workbook_round_trip():
     frame = pd.DataFrame({"a": ["x", None, "<&>"], "b #": [1, 2.5, None]})
-    rows = decode_sheet(encode_workbook(frame, "Report"), "Report")
+    rows = list(sheet_rows(io.BytesIO(encode_workbook(frame, "Report")), "Report"))
     assert rows[0] == ["a", "b #"]
     assert rows[1] == ["x", "1"]
     assert rows[2] == [None, "2.5"]
     assert rows[3][0] == "<&>"
 
 
+def test_a_longer_sheet_takes_no_more_memory():
+    def peak(n: int) -> int:
+        workbook = encode_workbook(pd.DataFrame({"a": range(n), "b": ["some text"] * n}), "Report")
+        tracemalloc.start()
+        assert sum(1 for _ in sheet_rows(io.BytesIO(workbook), "Report")) == n + 1
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found - len(workbook)
+
+    assert peak(20_000) < 1.2 * peak(2_000)
+
+
+def test_shared_strings_leave_memory_and_come_back():
+    texts = ["", "é", "x" * 500, "a\nb"] * 50
+    shared = SharedStrings(texts, in_memory=1000)
+    assert [shared[i] for i in reversed(range(len(texts)))] == texts[::-1]
+    # A made-up workbook whose cells refer to shared texts, one of them in two runs.
+    name = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    book = io.BytesIO(encode_workbook(pd.DataFrame({"a": []}), "Report"))
+    with zipfile.ZipFile(book) as old, zipfile.ZipFile(out := io.BytesIO(), "w") as new:
+        for part in old.namelist():
+            if "sheet1" not in part:
+                new.writestr(part, old.read(part))
+        new.writestr("xl/sharedStrings.xml", f'<sst xmlns="{name}"><si><t>one</t></si><si><r><t>tw</t></r><r><t>o</t></r></si></sst>')
+        cells = '<row r="1"><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>0</v></c></row>'
+        new.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{name}"><sheetData>{cells}</sheetData></worksheet>')
+    assert list(sheet_rows(out, "Report")) == [[None, "two", "one"]]
+
+
 def test_partition_publish_replaces_only_written_partitions(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="publish-"), "table")
     inputs = Inputs(spark, os.path.join(data_root(), "sf0.001"))
