@@ -63,13 +63,15 @@ def reassign_placeholder_reps(
     job_column: str,
     rep_column: str,
     tag_column: str | None,
+    keep_match: bool = False,
     small: bool = True,
 ) -> DataFrame:
     """Re-credit placeholder reps from the unassigned-job list.
 
     A placeholder row whose job is listed takes the listed agent and ``MSP``;
     an unlisted one becomes ``Pool, Pool`` and ``Non-MSP``. Other rows are
-    untouched. Both columns change in one step, on one condition.
+    untouched. Both columns change in one step, on one condition. With
+    ``keep_match``, ``_placeholder``, ``_job_listed`` and ``_agent_listed`` are kept.
     """
     require_columns(facts, [job_column, rep_column], "facts")
     lookup = maybe_broadcast(job_agents.select(F.col("job_key").alias("_job_key"), F.col("agent").alias("_agent")), small)
@@ -83,6 +85,8 @@ def reassign_placeholder_reps(
         updates[tag_column] = (
             F.when(placeholder & hit, MSP).when(placeholder, NON_MSP).otherwise(_c(tag_column))
         )
+    if keep_match:
+        updates |= {"_placeholder": placeholder, "_job_listed": F.col("_job_key").isNotNull(), "_agent_listed": hit}
     return joined.withColumns(updates).drop("_job_key", "_agent")
 
 
@@ -216,12 +220,14 @@ def enforce_strategic_orders(
     order_column: str,
     flag_column: str,
     rep_column: str | None = None,
+    keep_match: bool = False,
     small: bool = True,
 ) -> DataFrame:
     """Flag every listed order strategic, with no date test; never clears a flag.
 
     With ``rep_column``, rows the list newly flags are credited to the order's
     last listed salesperson when there is one. Flag and rep change together.
+    With ``keep_match``, ``_order_listed`` is kept.
     """
     require_columns(facts, [order_column, flag_column], "facts")
     side = maybe_broadcast(
@@ -234,6 +240,8 @@ def enforce_strategic_orders(
     if rep_column is not None:
         require_columns(facts, [rep_column], "facts")
         updates[rep_column] = F.when(newly & F.col("_osp").isNotNull(), F.col("_osp")).otherwise(_c(rep_column))
+    if keep_match:
+        updates["_order_listed"] = hit
     return out.withColumns(updates).drop("_ok", "_osp")
 
 
@@ -244,15 +252,20 @@ def tag_welcome_back(
     order_column: str,
     date_column: str,
     output_column: str,
+    keep_match: bool = False,
     small: bool = True,
 ) -> DataFrame:
-    """1 when the row's order is on the welcome-back list and dated strictly before its end date."""
+    """1 when the row's order is on the welcome-back list and dated strictly before its end date.
+
+    With ``keep_match``, ``_welcome_listed`` is kept.
+    """
     require_columns(facts, [order_column, date_column], "facts")
     side = maybe_broadcast(end_dates.select(F.col("order_key").alias("_wk"), F.col("end_date").alias("_wend")), small)
     out = facts.join(side, fold(strip(_c(order_column).cast("string"))) == F.col("_wk"), "left")
-    return out.withColumn(output_column, F.when(_moment(facts, date_column) < F.col("_wend"), F.lit(1)).otherwise(F.lit(0))).drop(
-        "_wk", "_wend"
-    )
+    updates = {output_column: F.when(_moment(facts, date_column) < F.col("_wend"), F.lit(1)).otherwise(F.lit(0))}
+    if keep_match:
+        updates["_welcome_listed"] = F.col("_wk").isNotNull()
+    return out.withColumns(updates).drop("_wk", "_wend")
 
 
 # ---------------------------------------------------------------- dates and categories

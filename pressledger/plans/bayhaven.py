@@ -80,27 +80,37 @@ def insert_line_tags(inputs: Inputs) -> DataFrame:
         date_column="Insert_Date",
         output_column=FLAG,
         rep_column=OPERATOR,
+        keep_match=True,
         small=inputs.small("strategic_accounts"),
-    ).withColumn("_op_accounts", F.col(OPERATOR))
+    ).withColumns({"_op_accounts": F.col(OPERATOR), "_account_flag": F.col(FLAG)})
     return T.enforce_strategic_orders(
         lines,
         L.strategic_order_keys(inputs["strategic_orders"], PARTNER),
         order_column="OrderURN",
         flag_column=FLAG,
         rep_column=OPERATOR,
+        keep_match=True,
         small=inputs.small("strategic_orders"),
     )
 
 
-def insert_strategic_flags(inputs: Inputs) -> DataFrame:
-    """Insert lines with ``Strategic_Flag`` and re-credited ``OperatorName``.
+AUDIT_COLUMNS = ("_account_flag", "_matched_by", "_order_listed")
+
+
+def insert_report_unprojected(inputs: Inputs) -> DataFrame:
+    """Insert lines with ``Strategic_Flag``, re-credited ``OperatorName`` and how each list matched.
 
     The lists are joined to narrow rows; the wide lines are shuffled once, to
     take up their tags. Lines that share a ``src_row`` are copies, with equal tags.
     """
     lines = insert_lines_read(inputs)
-    tags = insert_line_tags(inputs).select(ORDER_COLUMN, "ImmigrationAD", OPERATOR, FLAG).dropDuplicates([ORDER_COLUMN])
-    return lines.drop("ImmigrationAD", OPERATOR).join(tags, ORDER_COLUMN).select(*lines.columns, FLAG)
+    tags = insert_line_tags(inputs).select(ORDER_COLUMN, "ImmigrationAD", OPERATOR, FLAG, *AUDIT_COLUMNS).dropDuplicates([ORDER_COLUMN])
+    return lines.drop("ImmigrationAD", OPERATOR).join(tags, ORDER_COLUMN).select(*lines.columns, FLAG, *AUDIT_COLUMNS)
+
+
+def insert_strategic_flags(inputs: Inputs) -> DataFrame:
+    """Insert lines with ``Strategic_Flag`` and re-credited ``OperatorName``."""
+    return insert_report_unprojected(inputs).drop(*AUDIT_COLUMNS)
 
 
 def insert_report(inputs: Inputs) -> DataFrame:

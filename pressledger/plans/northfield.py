@@ -194,7 +194,7 @@ def listed_agent_credit(inputs: Inputs) -> DataFrame:
     )
 
 
-def job_placeholder_reps(inputs: Inputs) -> DataFrame:
+def job_placeholder_reps(inputs: Inputs, *, keep_match: bool = False) -> DataFrame:
     """Jobs after re-crediting placeholder reps and the pool-section override."""
     jobs = T.reassign_placeholder_reps(
         job_rep_tags(inputs),
@@ -202,6 +202,7 @@ def job_placeholder_reps(inputs: Inputs) -> DataFrame:
         job_column=BARE_JOB,
         rep_column=REP,
         tag_column=REP_TAG,
+        keep_match=keep_match,
         small=inputs.small("unassigned_jobs"),
     )
     return T.override_section_reps(
@@ -218,12 +219,13 @@ def job_strategic_audit(inputs: Inputs) -> DataFrame:
     """Strategic tagging with audit columns kept.
 
     ``_account_flag`` is the account-or-name test before legal ads are
-    cleared, ``_matched_by`` and ``_end_date`` the match it used.
+    cleared, ``_matched_by`` and ``_end_date`` the match it used; the others tell
+    what the lists of orders and unassigned jobs held.
     """
     accounts = L.strategic_account_keys(L.partner_strategic_accounts(inputs["strategic_accounts"], PARTNER))
     small = inputs.small("strategic_accounts")
     jobs = T.tag_strategic_accounts(
-        job_placeholder_reps(inputs),
+        job_placeholder_reps(inputs, keep_match=True),
         accounts,
         key_pairs=[("Child_Acct_No", "account"), ("Child_Acct_Name", "name")],
         date_column="First_Issue_Date",
@@ -239,11 +241,14 @@ def job_strategic_audit(inputs: Inputs) -> DataFrame:
         L.strategic_order_keys(inputs["strategic_orders"], PARTNER),
         order_column=BARE_JOB,
         flag_column=FLAG,
+        keep_match=True,
         small=inputs.small("strategic_orders"),
     )
 
 
-AUDIT_COLUMNS = ("_account_flag", "_after_legal", "_matched_by", "_end_date")
+AUDIT_COLUMNS = (
+    "_account_flag", "_after_legal", "_matched_by", "_end_date", "_order_listed", "_placeholder", "_job_listed", "_agent_listed",
+)
 
 
 def job_strategic_flags(inputs: Inputs) -> DataFrame:
@@ -252,13 +257,14 @@ def job_strategic_flags(inputs: Inputs) -> DataFrame:
 
 
 def job_report_unprojected(inputs: Inputs) -> DataFrame:
-    """All report columns plus helpers, before the published layout is applied."""
+    """All report columns plus the audit columns of its steps, before the published layout is applied."""
     jobs = T.tag_welcome_back(
-        job_strategic_flags(inputs),
+        job_strategic_audit(inputs),
         L.welcome_back_end_dates(inputs["welcome_back_orders"], PARTNER),
         order_column=BARE_JOB,
         date_column="First_Issue_Date",
         output_column=WELCOME,
+        keep_match=True,
         small=inputs.small("welcome_back_orders"),
     )
     return T.attach_revenue_date(

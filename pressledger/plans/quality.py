@@ -1,5 +1,5 @@
 """Data-quality jobs: type profiles, quarantines of unreadable cells, lookup
-list health, key coverage and per-step match diagnostics."""
+list health and key coverage."""
 
 from __future__ import annotations
 
@@ -14,11 +14,6 @@ from pressledger.functions.dates import is_unreadable_date, parse_timestamp
 from pressledger.functions.numbers import DECIMAL_OR_SCIENTIFIC, is_number
 from pressledger.functions.text import fold, key_fold_numeric, key_strip, strip
 from pressledger.operators import lookups as L
-from pressledger.operators import tagging as TG
-from pressledger.operators.joins import maybe_broadcast
-from pressledger.plans import bayhaven as B
-from pressledger.plans import northfield as N
-from pressledger.plans import ridgeport as R
 from pressledger.plans.inputs import Inputs
 from pressledger.sinks.publish import write_table
 from pressledger.sources.tables import ORDER_COLUMN, apply_null_tokens
@@ -216,140 +211,6 @@ def lookup_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- match diagnostics
-
-
-def _order_hits(df: DataFrame, order_column: str, keys: DataFrame, name: str, small: bool) -> DataFrame:
-    side = maybe_broadcast(keys.select(F.col("order_key").alias(name)).distinct(), small)
-    return df.join(side, fold(strip(F.col(f"`{order_column}`").cast("string"))) == F.col(name), "left")
-
-
-def _step_counts(partner: str, table: DataFrame, steps: list[tuple[str, F.Column, F.Column, F.Column]]) -> DataFrame:
-    """All step counts of one partner from one pass over its tagged table.
-
-    ``steps`` holds (step, target, matched, flagged) conditions. The single
-    aggregate row is spread into one row per step.
-    """
-    aggs = []
-    for i, (_, target, matched, flagged) in enumerate(steps):
-        aggs += [
-            F.count_if(target).alias(f"t{i}"),
-            F.count_if(target & matched).alias(f"m{i}"),
-            F.count_if(target & flagged).alias(f"f{i}"),
-        ]
-    row = table.agg(*aggs)
-    per_step = F.array(
-        *[
-            F.struct(F.lit(step).alias("step"), F.col(f"t{i}").alias("targets"), F.col(f"m{i}").alias("matched"),
-                     F.col(f"f{i}").alias("flagged"))
-            for i, (step, *_rest) in enumerate(steps)
-        ]
-    )
-    return row.select(F.explode(per_step).alias("s")).select(F.lit(partner).alias("partner"), "s.*")
-
-
-def strategic_match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partner and tagging step: usable lookup rows, targets, matches and rows flagged."""
-    inputs = Inputs(spark, data_dir)
-    sa, so, wb = inputs["strategic_accounts"], inputs["strategic_orders"], inputs["welcome_back_orders"]
-    every = F.lit(True)
-    sa_small, so_small, wb_small = (inputs.small(n) for n in ("strategic_accounts", "strategic_orders", "welcome_back_orders"))
-
-    def hit(name: str) -> F.Column:
-        return F.col(name).isNotNull()
-
-    # Northfield: the report with every audit column, then one aggregate.
-    north = TG.tag_welcome_back(
-        N.job_strategic_audit(inputs), L.welcome_back_end_dates(wb, L.NORTHFIELD),
-        order_column=N.BARE_JOB, date_column="First_Issue_Date", output_column=N.WELCOME, small=wb_small,
-    )
-    north = TG.attach_revenue_date(
-        north, L.period_revenue_dates(inputs["revenue_calendar"], L.NORTHFIELD, inputs.as_of),
-        period_column="Period_No", output_column=N.REVENUE_DATE, small=inputs.small("revenue_calendar"),
-    )
-    north = _order_hits(north, N.BARE_JOB, L.strategic_order_keys(so, L.NORTHFIELD), "_order_hit", so_small)
-    north = _order_hits(north, N.BARE_JOB, L.welcome_back_end_dates(wb, L.NORTHFIELD, check=False), "_welcome_hit", wb_small)
-    dated = F.col(f"`{N.REVENUE_DATE}`").isNotNull()
-    north_counts = _step_counts(L.NORTHFIELD, north, [
-        ("accounts", every, hit("_matched_by"), F.col("_account_flag") == 1),
-        ("orders", every, hit("_order_hit"), F.col(f"`{N.FLAG}`") == 1),
-        ("welcome_back", every, hit("_welcome_hit"), F.col(f"`{N.WELCOME}`") == 1),
-        ("revenue_date", every, dated, dated),
-    ])
-    placeholders = N.job_rep_tags(inputs).where(TG.is_placeholder_rep(F.col(N.REP)))
-    agents = L.unassigned_job_agents(inputs["unassigned_jobs"]).select(F.col("job_key").alias("_job_hit"), F.col("agent").alias("_agent_hit"))
-    agents = maybe_broadcast(agents, inputs.small("unassigned_jobs"))
-    placeholders = placeholders.join(agents, key_strip(F.col(f"`{N.BARE_JOB}`")) == F.col("_job_hit"), "left")
-    placeholder_counts = _step_counts(L.NORTHFIELD, placeholders, [
-        ("placeholders", every, hit("_job_hit"), hit("_agent_hit")),
-    ])
-
-    # Ridgeport: the tagged orders with the account match kept.
-    ridge = TG.tag_strategic_accounts(
-        R.order_revenue_rollup(inputs),
-        L.strategic_account_keys(L.partner_strategic_accounts(sa, L.RIDGEPORT)),
-        key_pairs=[("Customer", "name")], date_column="Publication_Date", output_column="_account_flag", keep_match=True,
-        small=sa_small,
-    ).withColumn(R.FLAG, F.col("_account_flag"))
-    ridge = TG.enforce_strategic_orders(
-        ridge, L.strategic_order_keys(so, L.RIDGEPORT), order_column="Order_No", flag_column=R.FLAG, small=so_small
-    )
-    ridge = TG.tag_welcome_back(
-        ridge, L.welcome_back_end_dates(wb, L.RIDGEPORT), order_column="Order_No",
-        date_column="Publication_Date", output_column=R.WELCOME, small=wb_small,
-    )
-    ridge = _order_hits(ridge, "Order_No", L.strategic_order_keys(so, L.RIDGEPORT), "_order_hit", so_small)
-    ridge = _order_hits(ridge, "Order_No", L.welcome_back_end_dates(wb, L.RIDGEPORT, check=False), "_welcome_hit", wb_small)
-    ridge_counts = _step_counts(L.RIDGEPORT, ridge, [
-        ("accounts", every, hit("_matched_by"), F.col("_account_flag") == 1),
-        ("orders", every, hit("_order_hit"), F.col(f"`{R.FLAG}`") == 1),
-        ("welcome_back", every, hit("_welcome_hit"), F.col(f"`{R.WELCOME}`") == 1),
-    ])
-
-    # Bayhaven: the settled lines with the account match kept.
-    bay = TG.tag_strategic_accounts(
-        B.insert_flag_resolution(inputs),
-        L.strategic_account_keys(L.partner_strategic_accounts(sa, L.BAYHAVEN)),
-        key_pairs=[("CustomerURN", "account"), ("Customer_Name", "name")], date_column="Insert_Date",
-        output_column="_account_flag", keep_match=True, small=sa_small,
-    ).withColumn(B.FLAG, F.col("_account_flag"))
-    bay = TG.enforce_strategic_orders(
-        bay, L.strategic_order_keys(so, L.BAYHAVEN), order_column="OrderURN", flag_column=B.FLAG, small=so_small
-    )
-    bay = _order_hits(bay, "OrderURN", L.strategic_order_keys(so, L.BAYHAVEN), "_order_hit", so_small)
-    bay_counts = _step_counts(L.BAYHAVEN, bay, [
-        ("accounts", every, hit("_matched_by"), F.col("_account_flag") == 1),
-        ("orders", every, hit("_order_hit"), F.col(B.FLAG) == 1),
-    ])
-
-    def order_rows(partner):
-        return L.for_partner(so, "Company", partner).where(F.col("Order_Number").isNotNull())
-
-    def welcome_rows(partner):
-        return L.for_partner(wb, "Company", partner).where(parse_timestamp("Welcome_Back_End_Date").isNotNull())
-
-    lookup_rows = _union([
-        df.agg(F.count(F.lit(1)).alias("lookup_rows")).select(F.lit(p).alias("partner"), F.lit(step).alias("step"), "lookup_rows")
-        for p, step, df in [
-            (L.NORTHFIELD, "accounts", L.partner_strategic_accounts(sa, L.NORTHFIELD)),
-            (L.NORTHFIELD, "orders", order_rows(L.NORTHFIELD)),
-            (L.NORTHFIELD, "welcome_back", welcome_rows(L.NORTHFIELD)),
-            (L.NORTHFIELD, "revenue_date", L.calendar_usable(inputs["revenue_calendar"], L.NORTHFIELD)),
-            (L.NORTHFIELD, "placeholders", inputs["unassigned_jobs"]),
-            (L.RIDGEPORT, "accounts", L.partner_strategic_accounts(sa, L.RIDGEPORT)),
-            (L.RIDGEPORT, "orders", order_rows(L.RIDGEPORT)),
-            (L.RIDGEPORT, "welcome_back", welcome_rows(L.RIDGEPORT)),
-            (L.BAYHAVEN, "accounts", L.partner_strategic_accounts(sa, L.BAYHAVEN)),
-            (L.BAYHAVEN, "orders", order_rows(L.BAYHAVEN)),
-        ]
-    ])
-    counts = _union([north_counts, placeholder_counts, ridge_counts, bay_counts])
-    # Ten rows on each side: a broadcast one-to-one join on (partner, step).
-    return F.broadcast(lookup_rows).join(counts, ["partner", "step"]).select(
-        "partner", "step", "lookup_rows", "targets", "matched", "flagged"
-    )
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 UNPARSEABLE_DATES_QUARANTINE_SQL = " UNION ALL ".join(

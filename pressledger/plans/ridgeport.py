@@ -71,21 +71,26 @@ def order_revenue_rollup(inputs: Inputs, *, validate: bool = True) -> DataFrame:
     return rolled.withColumn(ORDER_COPY, F.col("Order_No")).where(F.col(f"`{TOTAL}`") != F.lit(0).cast(AMOUNT_TYPE))
 
 
-def order_section_category(inputs: Inputs, *, validate: bool = True) -> DataFrame:
-    """Orders with strategic, welcome-back and section-category tags (before the revenue date)."""
+AUDIT_COLUMNS = ("_account_flag", "_matched_by", "_end_date", "_order_listed", "_welcome_listed")
+
+
+def order_tags_audit(inputs: Inputs, *, validate: bool = True) -> DataFrame:
+    """Orders with strategic, welcome-back and section-category tags, and how each list matched."""
     orders = T.tag_strategic_accounts(
         order_revenue_rollup(inputs, validate=validate),
         L.strategic_account_keys(L.partner_strategic_accounts(inputs["strategic_accounts"], PARTNER)),
         key_pairs=[("Customer", "name")],
         date_column="Publication_Date",
         output_column=FLAG,
+        keep_match=True,
         small=inputs.small("strategic_accounts"),
-    )
+    ).withColumn("_account_flag", F.col(f"`{FLAG}`"))
     orders = T.enforce_strategic_orders(
         orders,
         L.strategic_order_keys(inputs["strategic_orders"], PARTNER),
         order_column="Order_No",
         flag_column=FLAG,
+        keep_match=True,
         small=inputs.small("strategic_orders"),
     )
     orders = T.tag_welcome_back(
@@ -94,6 +99,7 @@ def order_section_category(inputs: Inputs, *, validate: bool = True) -> DataFram
         order_column="Order_No",
         date_column="Publication_Date",
         output_column=WELCOME,
+        keep_match=True,
         small=inputs.small("welcome_back_orders"),
     )
     return T.classify_section(
@@ -105,6 +111,16 @@ def order_section_category(inputs: Inputs, *, validate: bool = True) -> DataFram
     )
 
 
+def order_section_category(inputs: Inputs, *, validate: bool = True) -> DataFrame:
+    """Orders with strategic, welcome-back and section-category tags (before the revenue date)."""
+    return order_tags_audit(inputs, validate=validate).drop(*AUDIT_COLUMNS)
+
+
+def order_report_unprojected(inputs: Inputs, *, validate: bool = True) -> DataFrame:
+    """All report columns plus the audit columns of its steps, before the published layout is applied."""
+    return T.stamp_month_start(order_tags_audit(inputs, validate=validate), inputs.as_of, output_column=REVENUE_DATE)
+
+
 def check_lookups(inputs: Inputs) -> None:
     """Prove the dated lists usable, in one small Spark job."""
     L.require_rows_together(
@@ -119,8 +135,7 @@ def check_lookups(inputs: Inputs) -> None:
 def order_report(inputs: Inputs, *, validate: bool = True) -> DataFrame:
     """The published Ridgeport report, in its fixed column order."""
     check_lookups(inputs)
-    orders = T.stamp_month_start(order_section_category(inputs, validate=validate), inputs.as_of, output_column=REVENUE_DATE)
-    return project_layout(orders, REPORT_LAYOUT)
+    return project_layout(order_report_unprojected(inputs, validate=validate), REPORT_LAYOUT)
 
 
 # ---------------------------------------------------------------- jobs over a data folder

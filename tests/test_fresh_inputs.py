@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressledger.operators import lookups as L
-from pressledger.plans import lists, northfield, quality
+from pressledger.plans import diagnostics, lists, northfield, quality
 from pressledger.streaming.conflicts import LINE_SCHEMA, current_conflicts, track_conflicts
 
 
@@ -67,7 +67,7 @@ def test_a_stream_without_conflicts_has_no_rows(spark, tmp_path):
 
 def test_diagnostics_count_every_usable_calendar_row(spark, own_data):
     def revenue_date_rows() -> int:
-        counts = quality.strategic_match_diagnostics(spark, own_data)
+        counts = diagnostics.strategic_match_diagnostics(spark, own_data)
         return counts.where("partner = 'Northfield' and step = 'revenue_date'").first().lookup_rows
 
     before = revenue_date_rows()
