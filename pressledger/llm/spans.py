@@ -23,7 +23,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, bounds) per slice; text ``i`` is ``bytes[bounds[i]:bounds[i + 1]]``. Nulls are empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -33,8 +33,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
-        last = min(max(last, first + 1), first + SLICE_ROWS, len(column))
+        last = int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1
+        last = min(max(last, first + 1), first + most_rows, len(column))
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 

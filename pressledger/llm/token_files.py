@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from pressledger.llm.spans import text_slices
 from pressledger.llm.tables import read_table, scratch_path
-from pressledger.llm.tokens import WordIds, default_tokenizer
+from pressledger.llm.tokens import default_tokenizer, segment_ids
 
 END_ID = 0
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
+# Text whose distinct words are looked up together.
+ENCODED_AT_ONCE = 12 << 20
 
 PARQUET_OPTIONS = {
     "parquet.block.size": str(ROW_GROUP_BYTES),
@@ -40,13 +43,15 @@ def encode_texts(tokenizer: str, end_id: int):
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = WordIds(tokenizer)
-        end = np.array([end_id], np.uint32)
+        known = segment_ids(tokenizer)
         for batch in batches:
-            lists = [np.append(ids.of_text(text or ""), end) for text in batch.to_pylist()]
-            bounds = np.cumsum([0, *map(len, lists)])
-            values = np.concatenate(lists).astype(np.int32) if lists else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+            values, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            for data, bounds in text_slices(batch, ENCODED_AT_ONCE, len(batch)):
+                ids, size = known.of_slice(data, bounds)
+                values.append(np.insert(ids.view(np.int32), np.cumsum(size), end_id))
+                sizes.append(size + 1)
+            bounds = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(values)))
 
     return encode
 
@@ -75,7 +80,8 @@ def read_token_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     files = spark.read.schema(schema).parquet(path)
     rows = files.select("*", F.size("tokens").cast("bigint").alias("n_tokens"), F.col("_metadata.file_name").alias("_file"))
     before, offsets = 0, [("", 0)]
-    for name, total in sorted(map(tuple, rows.groupBy("_file").agg(F.sum("n_tokens")).collect())):
+    totals = rows.groupBy("_file").agg(F.sum("n_tokens")).collect()
+    for name, total in sorted(map(tuple, totals), key=lambda file: (int(file[0].split("-")[1]), file[0])):
         offsets.append((name, before))
         before += total
     return rows.join(F.broadcast(spark.createDataFrame(offsets, "_file string, _before bigint")), "_file")
@@ -98,10 +104,12 @@ def encode_in_stored_order(docs: DataFrame, tokenizer: str) -> DataFrame:
     rows = docs.select("doc_id", "text", F.input_file_name().alias("_name"), F.monotonically_increasing_id().alias("_row"))
     if docs.inputFiles():
         rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_row"))
-    placed = rows.select("doc_id", "text", F.struct("_name", "_row").alias("place"))
+    # files are numbered in their names, with five digits or more
+    part = F.regexp_extract("_name", r"^part-(\d+)", 1).try_cast("bigint").alias("_part")
+    placed = rows.select("doc_id", "text", F.struct(part, "_name", "_row").alias("place"))
     path = scratch_path(spark, "token-files")
     write_token_files(placed, path, ["place", "doc_id"], tokenizer)
-    found = read_token_files(spark, path, "place struct<_name:string,_row:bigint>, doc_id bigint, tokens array<int>")
+    found = read_token_files(spark, path, "place struct<_part:bigint,_name:string,_row:bigint>, doc_id bigint, tokens array<int>")
     starts = with_starts(found.select("place", "n_tokens", "_file", "_before"), ["place"]).select("place", "start")
     return found.select("place", "doc_id", "n_tokens", "tokens").join(starts, "place").select("place", "doc_id", "start", "n_tokens", "tokens")
 

@@ -3,16 +3,19 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pressledger.llm import token_counts, token_files
+from pressledger.llm import token_counts, token_files, tokens
+from pressledger.llm.spans import text_slices
 from pressledger.llm.tokens import WordIds, default_tokenizer
 
 TOKENIZER = Tokenizer.from_file(default_tokenizer())
 IDS = WordIds(default_tokenizer())
+SEGMENTS = tokens.SegmentIds(default_tokenizer())
 STARTS = WordIds(default_tokenizer(), starts=True)
 
 ODD = [None, "", " ", "a  b", "\n\n x ", "it's 'sx", "é ü ß", "<|endoftext|>", "a <|endoftext|>\nb c", "x" * 3000, "tab\tand space", "one two\nthree"]
@@ -26,6 +29,25 @@ def test_remembered_words_encode_like_the_whole_text(text):
     assert STARTS.of_text(text).tolist() == [start for start, _ in whole.offsets]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" \n\t'abs.é1 ßж\x85\xa0\u2003\u3000"), max_size=12), min_size=1, max_size=8))
+def test_slices_encode_like_their_texts(texts):
+    for data, bounds in text_slices(pa.array(texts)):
+        ids, sizes = SEGMENTS.of_slice(data, bounds)
+        whole = [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
+        assert ids.tolist() == [i for ids in whole for i in ids]
+        assert sizes.tolist() == [len(ids) for ids in whole]
+
+
+def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_SEGMENTS", 3)
+    small = tokens.SegmentIds(default_tokenizer())
+    text = "one two, three four five. one six seven one two eight " * 3
+    (data, bounds), = text_slices(pa.array([text]))
+    assert small.of_slice(data, bounds)[0].tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert len(small.recent) + len(small.older) <= 6
+
+
 def test_files_give_back_every_id(spark, documents, tmp_path):
     docs = documents([(i, text) for i, text in enumerate(ODD)])
     path = str(tmp_path / "tokens")
