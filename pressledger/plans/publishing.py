@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from pressledger.functions.numbers import AMOUNT_TYPE
 from pressledger.operators import lookups as L
+from pressledger.operators.compare import changed_rows
 from pressledger.plans import bayhaven as B
 from pressledger.plans import northfield as N
 from pressledger.plans import ridgeport as R
@@ -76,6 +77,12 @@ def report_versions(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def report_version_changes(spark: SparkSession, path: str, before: int, after: int) -> DataFrame:
+    """Jobs that two versions of the report state differently: ``Job_Number``, ``change`` and the changed ``columns``."""
+    reports = VersionedFolder(spark, path)
+    return changed_rows(reports.read_table(before), reports.read_table(after), ["Job_Number"])
+
+
 # ---------------------------------------------------------------- restartable batch
 
 # Report builders of the batch, in run order.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressledger.functions import sqltext as Q
@@ -14,6 +14,7 @@ from pressledger.operators.joins import maybe_broadcast
 from pressledger.operators.rollup import COUNT_COLUMN
 from pressledger.plans import northfield as N
 from pressledger.plans.inputs import Inputs
+from pressledger.sources.typing import market_job_lines_typed
 
 
 def _total(c: Column) -> Column:
@@ -97,9 +98,44 @@ def restated_jobs(keyed_lines: DataFrame, is_new: Column) -> DataFrame:
     )
 
 
+def close_history(inputs: Inputs) -> DataFrame:
+    """What the report said about each job after every monthly close: ``Job_Number``, ``valid_from``, ``valid_to``, ``total``.
+
+    A close covers all lines billed up to its month, and lines whose year and
+    period name no month. Only months in which a job has lines can change its
+    total, so the history is built from these: one row per job and month at most.
+    """
+
+    def month() -> Column:
+        named = F.col("Year").between(1, 9999) & F.col("Period_No").between(1, 12)
+        return F.when(named, F.make_date(F.col("Year").cast("int"), F.col("Period_No").cast("int"), F.lit(1)))
+
+    typed = market_job_lines_typed(inputs["market_job_lines"].select("Year", "Period_No"))
+    first_close = typed.agg(F.min(month()).alias("first_close"))
+    billed = N.job_lines_keyed(inputs).select("Job_Number", month().alias("month"), F.col(f"`{N.TOTAL}`").alias("amount"))
+    # one row, so always small enough to broadcast
+    monthly = billed.crossJoin(F.broadcast(first_close)).groupBy("Job_Number", F.coalesce("month", "first_close").alias("valid_from"))
+    closes = Window.partitionBy("Job_Number").orderBy("valid_from")
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    stated = (
+        monthly.agg(F.sum("amount").alias("amount"))
+        .where(F.col("valid_from").isNotNull())
+        .withColumn("total", F.sum("amount").over(closes).cast(AMOUNT_TYPE))
+        .withColumn("before", F.coalesce(F.lag("total").over(closes), zero))
+        .where(F.col("total") != F.col("before"))
+    )
+    runs = stated.withColumn("valid_to", F.lead("valid_from").over(closes))
+    return runs.where(F.col("total") != zero).select("Job_Number", "valid_from", "valid_to", "total")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+def northfield_close_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported total of every job through all monthly closes."""
+    return close_history(Inputs(spark, data_dir))
+
+
 def northfield_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every amount between the Northfield extract and its report."""
     return revenue_bridge(Inputs(spark, data_dir))
@@ -144,3 +180,19 @@ SELECT coalesce(l.job_key, e.job_key) AS Job_Number,
 FROM later l FULL JOIN earlier e ON l.job_key = e.job_key
 WHERE l.total IS DISTINCT FROM e.total
 """
+
+NORTHFIELD_CLOSE_HISTORY_SQL = f"""
+WITH keyed AS ({N.JOB_LINES_KEYED_SQL}),
+typed AS ({Q.typed_job_lines()}),
+closes AS (SELECT DISTINCT make_date(Year, Period_No, 1) AS close FROM typed WHERE Period_No BETWEEN 1 AND 12 AND Year BETWEEN 1 AND 9999),
+billed AS (
+  SELECT job_key, amount, CASE WHEN Period_No BETWEEN 1 AND 12 AND Year BETWEEN 1 AND 9999 THEN make_date(Year, Period_No, 1) END AS month
+  FROM keyed),
+stated AS (
+  SELECT job_key, close, coalesce(sum(amount) FILTER (WHERE month IS NULL OR month <= close), 0) AS total
+  FROM billed, closes GROUP BY job_key, close),
+changes AS (
+  SELECT *, total IS DISTINCT FROM lag(total, 1, 0) OVER (PARTITION BY job_key ORDER BY close) AS new FROM stated QUALIFY new)
+SELECT job_key AS Job_Number, close AS valid_from, next AS valid_to, CAST(total AS DECIMAL(18,4)) AS total
+FROM (SELECT *, lead(close) OVER (PARTITION BY job_key ORDER BY close) AS next FROM changes) WHERE total <> 0
+"""
