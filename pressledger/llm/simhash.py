@@ -210,9 +210,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     links = link_blocks(max_bits)
     single = blocks.where("blocks = 1").select(F.explode(links("held_prints", "prints")).alias("link"))
     large = stored(blocks.where("blocks > 1"), "simhash-blocks")
-    other = large.select("part", "key", F.col("prints").alias("other_prints"))
+    other = large.select("part", "key", F.col("block").alias("other_block"), F.col("prints").alias("other_prints"))
     # of a key that few fingerprints hold, most blocks have only near ones
-    crossed = large.where(F.size("held_prints") > 0).join(other, ["part", "key"]).select(F.explode(links("held_prints", "other_prints")).alias("link"))
+    pairs = large.where(F.size("held_prints") > 0).join(other, ["part", "key"])
+    # dealt out again, as all block pairs of a key meet in one task
+    crossed = pairs.repartition("part", "key", "block", "other_block").select(F.explode(links("held_prints", "other_prints")).alias("link"))
     return single.unionByName(crossed).select("link.*").distinct()
 
 
@@ -234,7 +236,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     distinct = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     parts = connected_components(distinct.select(F.col("print").alias("node")), fingerprint_links(distinct, max_bits))
     joined = distinct.join(parts.withColumnRenamed("node", "print"), "print")
-    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # stored, so that the join below can be split at a large component
+    least = stored(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-least")
     named = stored(joined.join(least, "component").select("print", "component", "component_id"), "simhash-components")
     return marked.join(named, "print").select("doc_id", "print", "component_id", "component", "key")
 
