@@ -37,7 +37,8 @@ def account_identity(inputs: Inputs) -> DataFrame:
         F.concat(F.lit(_NUMBER), "n").alias("a"), F.concat(F.lit(_NAME), "m").alias("b")
     )
     labelled = connected_components(nodes, edges)
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    # stored, so that the join below can be split at a large group
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("members")).checkpoint(eager=True)
     return labelled.join(sizes, "component").select(
         F.when(F.substring("node", 1, 1) == _NUMBER, "number").otherwise("name").alias("kind"),
         F.expr("substring(node, 2)").alias("node"),
