@@ -210,11 +210,13 @@ class SegmentIds:
         _, cuts, letters = words.dictionary.buffers()
         cuts, letters = np.frombuffer(cuts, np.int32)[: len(words.dictionary) + 1].tolist(), letters.to_pybytes()
         known = [self.ids(letters[a:b]) for a, b in zip(cuts, cuts[1:])]
-        size = np.array([len(ids) // 4 for ids in known])
+        # 32 bits suffice for places within a slice, and halve the memory of the widest arrays
+        size = np.array([len(ids) // 4 for ids in known], np.int32)
         values = np.frombuffer(b"".join(known), np.uint32)
         word = words.indices.to_numpy()
-        ends = np.cumsum(size[word])
-        place = np.repeat((np.cumsum(size) - size)[word] - ends + size[word], size[word]) + np.arange(ends[-1])
+        ends = np.cumsum(size[word], dtype=np.int32)
+        place = np.repeat((np.cumsum(size, dtype=np.int32) - size)[word] - ends + size[word], size[word])
+        place += np.arange(ends[-1], dtype=np.int32)
         # a text's segments start at its first byte; an empty text has one empty segment
         first = np.searchsorted(starts, bounds[:-1], "left")
         empty = np.diff(bounds) == 0
