@@ -22,15 +22,13 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 KEEP_FROM = 0.5
 
-MOST_STEPS = 100
-SETTLED = 1e-5
+MOST_STEPS = 200
+SETTLED = 1e-6
 # Votes assumed per rule, kind of text and outcome before any is counted.
-PRIOR_VOTES = 0.1
-# Share of good texts that a rule is expected to call bad. This weighs as much as
-# all texts together; without it, debris that offends one rule could as well be good.
-GOOD_OFFENDS = 0.01
-# How a rule votes on its own kind of debris. This isn't learned: it is what defines the kind.
-OWN_VOTES = {-1: 0.98, 0: 0.01, 1: 0.01}
+PRIOR_VOTES = 1.0
+# What the estimation starts from: most texts are good, and rules seldom call a good text bad.
+FIRST_SHARE = {"good": 0.8, "bad": 0.2}
+FIRST_VOTES = {"good": {-1: 0.02, 0: 0.38, 1: 0.6}, "bad": {-1: 0.4, 0: 0.3, 1: 0.3}}
 
 
 def repeated_words(words: str) -> Column:
@@ -55,6 +53,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")),
+        "n_symbol_runs": F.regexp_count("text", F.lit("[#*$%&|<>]+")),
+        "n_stops": F.length(F.regexp_replace("text", "[^.!?]+", "")),
         "n_capitals": F.length(F.regexp_replace("text", "[^A-Z]+", "")),
         "n_distinct": F.size(F.array_distinct("words")),
     }
@@ -74,9 +74,14 @@ def between(value: Column, bad_from: float, good_to: float) -> Column:
 
 def votes() -> dict[str, Column]:
     """The rules: each calls a text bad (-1), good (1) or abstains (0)."""
+    stops = share("n_stops", "n_words")
     return {
         "symbols": between(share("n_symbols", "n_words"), 0.2, 0.01),
-        "capitals": between(share("n_capitals", "word_chars"), 0.4, 0.08),
+        # a ruled line has many symbols, but few runs of them
+        "symbol_runs": F.when(share("n_symbol_runs", "n_words") >= 0.1, -1).otherwise(0),
+        "capitals": F.when(share("n_capitals", "word_chars") >= 0.4, -1).otherwise(0),
+        # a sentence of prose has 5 to 20 words; lists and tables of good texts offend this too
+        "sentences": F.when(stops.between(0.05, 0.2), 1).otherwise(-1),
         "repeated_runs": between(share("n_repeat_words", "n_words"), 0.35, 0.1),
         "repeated_lines": F.when(share("n_dup_lines", "n_lines") >= 0.5, -1).otherwise(0),
         "vocabulary": F.when(F.col("n_words") < LEAST_WORDS, 0).otherwise(between(-share("n_distinct", "n_words"), -0.1, -0.4)),
@@ -85,53 +90,41 @@ def votes() -> dict[str, Column]:
 
 
 class VoteModel:
-    """How often each rule casts each vote on good texts and on each kind of debris, and how common each is.
+    """How often each rule casts each vote on good and on bad texts, and how common both are.
 
-    Debris mostly offends one rule and satisfies the others, so good against bad
-    alone would leave all but the commonest kind among the good. There is one
-    kind per rule, which starts out as what that rule calls bad.
+    All of it is learned from the votes alone: a rule that often disagrees with
+    the others comes to count for little, one that agrees with them for much.
     """
 
     def __init__(self, rules: list[str]):
         self.rules = rules
-        self.kinds = ["good", *(f"bad_{rule}" for rule in rules)]
-        self.share = {kind: 0.8 if kind == "good" else 0.2 / len(rules) for kind in self.kinds}
-        self.likelihood = {(rule, kind): OWN_VOTES if kind == f"bad_{rule}" else {-1: 0.02, 0: 0.4, 1: 0.58} for rule in rules for kind in self.kinds}
+        self.share = dict(FIRST_SHARE)
+        self.likelihood = {(rule, kind): dict(FIRST_VOTES[kind]) for rule in rules for kind in FIRST_SHARE}
 
     def p_good(self) -> Column:
         """Probability that a text with these votes is good, as a column."""
-        joint = []
-        for kind in self.kinds:
-            fit = F.lit(math.log(self.share[kind]))
-            for rule in self.rules:
-                p = {vote: math.log(value) for vote, value in self.likelihood[rule, kind].items()}
-                fit = fit + F.when(F.col(rule) < 0, p[-1]).when(F.col(rule) > 0, p[1]).otherwise(p[0])
-            joint.append(F.exp(fit))
-        return joint[0] / sum(joint, F.lit(0.0))
+        odds = F.lit(math.log(self.share["bad"] / self.share["good"]))
+        for rule in self.rules:
+            weight = {vote: math.log(self.likelihood[rule, "bad"][vote] / self.likelihood[rule, "good"][vote]) for vote in (-1, 0, 1)}
+            odds = odds + F.when(F.col(rule) < 0, weight[-1]).when(F.col(rule) > 0, weight[1]).otherwise(weight[0])
+        return 1 / (1 + F.exp(odds))
 
     def fit(self, ballots: list[tuple[dict[str, int], int]]) -> VoteModel:
         """Expectation maximisation over the different ballots and how many texts cast each.
 
         There are at most 3 to the power of the number of rules of them, however many texts there are.
         """
-        texts = sum(n for _, n in ballots)
-        for _ in range(MOST_STEPS if texts else 0):
-            shares = dict.fromkeys(self.kinds, PRIOR_VOTES)
+        for _ in range(MOST_STEPS if ballots else 0):
+            shares = dict.fromkeys(self.share, PRIOR_VOTES)
             cast = {key: dict.fromkeys((-1, 0, 1), PRIOR_VOTES) for key in self.likelihood}
             for ballot, n in ballots:
-                joint = {kind: self.share[kind] * math.prod(self.likelihood[rule, kind][ballot[rule]] for rule in self.rules) for kind in self.kinds}
+                joint = {kind: self.share[kind] * math.prod(self.likelihood[rule, kind][ballot[rule]] for rule in self.rules) for kind in self.share}
                 for kind, p in joint.items():
                     belong = n * p / sum(joint.values())
                     shares[kind] += belong
                     for rule in self.rules:
                         cast[rule, kind][ballot[rule]] += belong
-            for (rule, kind), by_vote in cast.items():
-                if kind == f"bad_{rule}":
-                    continue
-                expected = texts if kind == "good" else 0
-                bad = (by_vote[-1] + GOOD_OFFENDS * expected) / (sum(by_vote.values()) + expected)
-                rest = (1 - bad) / (by_vote[0] + by_vote[1])
-                self.likelihood[rule, kind] = {-1: bad, 0: rest * by_vote[0], 1: rest * by_vote[1]}
+            self.likelihood = {key: {vote: n / sum(by_vote.values()) for vote, n in by_vote.items()} for key, by_vote in cast.items()}
             before, self.share = self.share, {kind: n / sum(shares.values()) for kind, n in shares.items()}
             if abs(self.share["good"] - before["good"]) < SETTLED:
                 break

@@ -202,3 +202,15 @@ def test_rule_measures_and_verdicts(documents, prose):
     assert all(judged[len(texts) + i].kept for i in range(100))
     assert not any(judged[len(texts) + 100 + i].kept for i in range(12))
     assert quality_rules.judge_documents(documents([])).count() == 0
+
+
+def test_one_weak_vote_is_outvoted_and_several_are_not(documents, prose):
+    """A list breaks the rule on sentences alone; debris breaks several."""
+    clean = [". ".join(prose(12, 40 * i + k) for k in range(9)) for i in range(200)]
+    lists = [prose(90, 7000 + i) for i in range(8)]
+    debris = [" | ".join(prose(90, 5000 + i).split()) for i in range(20)]
+    judged = {r.doc_id: r for r in quality_rules.judge_documents(documents(list(enumerate([*clean, *lists, *debris])))).collect()}
+    assert all(judged[200 + i].sentences == -1 and judged[200 + i].kept for i in range(8))
+    assert not any(judged[208 + i].kept for i in range(20))
+    without_debris = quality_rules.judge_documents(documents(list(enumerate([*clean, *lists]))))
+    assert without_debris.where("not kept").count() == 0
