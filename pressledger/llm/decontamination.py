@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressledger.llm.spans import byte_set, find_words, text_slices
+from pressledger.llm.spans import Words, byte_set, find_words, text_slices
 from pressledger.llm.tables import read_table
 
 # An item counts as contained from this share of unedited words on.
 SIMILARITY = 0.8
-# Shorter items are everyday phrases, no sign of a leak.
+# Shorter items leave no room for an edit and are looked up as they are. They are
+# everyday phrases, so they are reported, but no document is dropped for them.
 LEAST_ITEM_WORDS = 5
 # Items searched in one pass over the documents; their index is sent to every task.
 ITEMS_AT_ONCE = 20_000
@@ -155,8 +156,30 @@ def edits_by_start(item: np.ndarray, window: np.ndarray) -> np.ndarray:
     return row[::-1]
 
 
-def item_finder(ids: list[int], texts: list[str]):
-    """A function from a column of lower-cased texts to the items that each contains."""
+def run_codes(words: np.ndarray, n: int) -> np.ndarray:
+    """One code for the ``n`` words from each place on."""
+    codes = np.zeros(max(len(words) - n + 1, 0), np.uint64)
+    for k in range(n):
+        codes = _join_codes(codes, words[k : k + len(codes)])
+    return codes
+
+
+def phrase_places(words: Words, items: list[np.ndarray], members: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(text, item, place) of the first place where each text has all words of an item; ``members`` are of one length."""
+    n = len(items[members[0]])
+    item_codes = np.concatenate([run_codes(items[member], n) for member in members])
+    codes = run_codes(words.hash, n)
+    in_one_text = words.text[: len(codes)] == words.text[n - 1 :]
+    known = np.flatnonzero(in_one_text & np.isin(codes, item_codes))
+    # the first place of every phrase in every text
+    _, first = np.unique(np.stack((words.text[known].astype(np.uint64), codes[known])), axis=1, return_index=True)
+    for place in known[first].tolist():
+        for member in members[item_codes == codes[place]].tolist():
+            yield int(words.text[place]), member, place
+
+
+def item_finder(ids: list[int], texts: list[str], least_words: int = 1):
+    """A function from a column of lower-cased texts to the items of ``least_words`` or more that each contains."""
     column = pa.array(texts, pa.string())
     items = []
     for data, bounds in text_slices(column):
@@ -165,18 +188,23 @@ def item_finder(ids: list[int], texts: list[str]):
     different = [frozenset(item.tolist()) for item in items]
     lengths = np.array([len(item) for item in items])
     classes = [np.flatnonzero((lengths >= low) & (lengths < high)) for low, high in ((LEAST_ITEM_WORDS, 8), (8, 16), (16, 1 << 40))]
+    phrases = [members for n in range(least_words, LEAST_ITEM_WORDS) if len(members := np.flatnonzero(lengths == n))]
     repeats = repeats_for(TARGET_RECALL, AGREEMENT, SAMPLED)
     walks = [build_walk(items, members, 100 * k + r) for k, members in enumerate(classes) if len(members) for r in range(repeats)]
 
-    def find(words: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+    def find(words: Words) -> dict[tuple[int, int], tuple[int, int]]:
         """(text, item) to (edits, first word) for one slice."""
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        if not len(words.text) or not walks:
+        if not len(words.text):
             return found
-        first_codes = _join_codes(np.zeros(len(words.hash), np.uint64), words.hash)
-        places, hit, anchors = (np.concatenate(part) for part in zip(*(candidates(words.hash, first_codes, walk) for walk in walks)))
         text_end = np.searchsorted(words.text, np.arange(words.text[-1] + 1), "right")
         text_start = np.searchsorted(words.text, np.arange(words.text[-1] + 1), "left")
+        for members in phrases:
+            found |= {(text, item): (0, place - int(text_start[text])) for text, item, place in phrase_places(words, items, members)}
+        if not walks:
+            return found
+        first_codes = _join_codes(np.zeros(len(words.hash), np.uint64), words.hash)
+        places, hit, anchors = (np.concatenate(part) for part in zip(*(candidates(words.hash, first_codes, walk) for walk in walks)))
         near = np.stack((words.text[places], hit, (places - anchors) // STARTS_AT_ONCE))
         for text, item, group in np.unique(near, axis=1).T.tolist():
             allowed = int((1 - SIMILARITY) * len(items[item]) + 1e-9)
@@ -205,7 +233,7 @@ def item_finder(ids: list[int], texts: list[str]):
     return contained
 
 
-def block_finders(benchmark: DataFrame) -> Iterator[Callable]:
+def block_finders(benchmark: DataFrame, least_words: int = 1) -> Iterator[Callable]:
     """Column functions from lower-cased text to the items it contains, one for each block of the benchmark.
 
     Blocks have a bounded size. Items without a text or an id are left out.
@@ -214,7 +242,7 @@ def block_finders(benchmark: DataFrame) -> Iterator[Callable]:
     blocks = max(1, math.ceil(known.count() / ITEMS_AT_ONCE))
     for block in range(blocks):
         items = sorted(map(tuple, known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()))
-        finder = item_finder([item_id for item_id, _ in items], [text for _, text in items])
+        finder = item_finder([item_id for item_id, _ in items], [text for _, text in items], least_words)
         yield F.arrow_udf(finder, f"array<struct<{','.join(f'{name}:bigint' for name in HIT)}>>")
 
 
@@ -222,7 +250,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Items found in each document: ``doc_id``, ``item_id``, ``first_word``, ``edits``, ``item_words``.
 
     One row per document and item, for its closest place. Case and punctuation
-    are ignored. Null texts on either side match nothing; an empty benchmark
+    are ignored. Items of under five words must occur as they are. Null texts
+    on either side and items without a word match nothing; an empty benchmark
     gives no rows. The benchmark is searched in blocks of bounded size, each in
     one pass over the documents.
     """
@@ -232,11 +261,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns.
+    """The documents that contain no benchmark item of five words or more, with their columns.
 
     Every row is judged by its own text; one without a text stays.
     """
-    for contained in block_finders(benchmark):
+    for contained in block_finders(benchmark, LEAST_ITEM_WORDS):
         docs = docs.where(F.size(contained(F.lower("text"))) == 0)
     return docs
 

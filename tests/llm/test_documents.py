@@ -114,9 +114,22 @@ def test_edited_benchmark_items_are_found(spark, documents, prose):
             words[place] = "edited"
         rows.append((i, f"{prose(50, 800 + i)} {' '.join(words)}!!! {prose(50, 900 + i)}"))
     found = decontamination.contained_items(documents([*rows, (999, None)]), benchmark).collect()
-    pairs = {(r.doc_id, r.item_id) for r in found}
+    pairs = {(r.doc_id, r.item_id) for r in found if r.item_id < 90}
     assert len(pairs) >= 0.9 * len(items) and all(a == b for a, b in pairs)
-    assert all(r.edits <= 4 and r.first_word == 50 for r in found)
+    assert all(r.edits <= 4 and r.first_word == 50 for r in found if r.item_id < 90)
+    assert {r.doc_id for r in found if r.item_id == 91} == {i for i, text in rows if " mi re " in f" {text} "}
+
+
+def test_short_items_are_found_as_they_are(prose):
+    texts = [prose(300, 60 + i) for i in range(20)] + ["", "ka", "lo ka. Mi".lower()]
+    items = ["ka", "ka", "lo ka", "mi re tu", *(" ".join(text.split()[i : i + 4]) for i, text in enumerate(texts[:20])), "", "?"]
+    found = decontamination.item_finder(list(range(len(items))), items)(pa.array([*texts, None])).to_pylist()
+    for text, hits in zip(texts, found):
+        words = text.replace(".", "").split()
+        places = {i: next((k for k in range(len(words)) if words[k : k + len(item.split())] == item.split()), None) for i, item in enumerate(items[:-2])}
+        assert {hit["item_id"]: hit["first_word"] for hit in hits} == {i: k for i, k in places.items() if k is not None}
+    assert not found[-1]
+    assert not any(decontamination.item_finder([1], ["ka"], decontamination.LEAST_ITEM_WORDS)(pa.array(texts)).to_pylist())
 
 
 def share_found(prose, n: int, edit) -> float:
