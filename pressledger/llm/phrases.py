@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ PHRASES_PER_LANGUAGE = 2000
 SCORE_SCALE = 1_000_000
 
 CHUNK_BYTES = 12 << 20
+# Chunks are few and large, so their files are cut by size after every one. By default
+# Parquet first looks after a hundred rows, and readers load all of these together.
+CHUNK_FILES = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 # Pairs of words are counted in square tiles of this many codes a side ...
 TILE = 1024
 # ... by direct address where at least one in this many cells is filled.
@@ -43,6 +47,9 @@ WORD_BYTE = ~(BREAKS | byte_set(b" \t"))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+# What is counted in each chunk.
+COUNTED = pa.schema({"chunk": pa.int64(), "lang": pa.string(), "code": pa.int32(), "phrase": pa.string(), "count": pa.int64()})
+
 # Languages are dealt over this many groups before each one's best phrases are chosen.
 SPREAD = 64
 
@@ -118,32 +125,30 @@ def ranked(codes: np.ndarray, kept: np.ndarray, frequency: np.ndarray) -> np.nda
 
 
 def phrase_counter(n_words: int):
-    """A function from chunks, each with its frequent phrases of 1 to ``n_words`` - 1 words, to those of ``n_words``.
+    """A function from a chunk and its frequent phrases of 1 to ``n_words`` - 1 words to all its phrases of ``n_words``.
 
-    Gives one row per chunk and phrase: ``chunk``, ``lang``, ``code``, ``phrase``, ``count``.
+    The chunk comes as one row, the phrases as rows of ``level`` (their words), ``code`` and ``total``.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                chunk, lang, words, sequence, *levels = (batch.column(i)[row] for i in range(batch.num_columns))
-                sequence = sequence.values.to_numpy()
-                at, codes = np.arange(len(sequence)), sequence
-                for level in levels:
-                    kept, frequency = (level.values.field(i).to_numpy() for i in range(2))
-                    codes = ranked(codes, kept, frequency)
-                    # phrases that start one word apart make a longer one
-                    both = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0) & (at[1:] == at[:-1] + 1))
-                    numbers, places, counts = count_pairs(codes[both], codes[both + 1], max(len(kept), 1))
-                    starts = at[both][places]
-                    at, codes = at[both], numbers
-                for first in range(0, len(starts), 100_000):
-                    part = slice(first, first + 100_000)
-                    parts = [words.values.take(pa.array(sequence[starts[part] + i])) for i in range(n_words)]
-                    phrases = pc.binary_join_element_wise(*parts, " ")
-                    n = len(phrases)
-                    columns = [pa.repeat(chunk, n), pa.repeat(lang, n), np.arange(first, first + n, dtype=np.int32), phrases, counts[part]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "lang", "code", "phrase", "count"])
+    def count(texts: pa.Table, known: pa.Table) -> pa.Table:
+        levels, kept, frequency = (known[name].to_numpy() for name in ("level", "code", "total"))
+        if not len(texts) or len(np.unique(levels)) < n_words - 1:
+            return COUNTED.empty_table()
+        words, sequence = (texts[name].chunk(0).flatten() for name in ("words", "sequence"))
+        sequence = sequence.to_numpy()
+        at, codes = np.arange(len(sequence)), sequence
+        for level in range(1, n_words):
+            here = levels == level
+            codes = ranked(codes, kept[here], frequency[here])
+            # phrases that start one word apart make a longer one
+            both = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0) & (at[1:] == at[:-1] + 1))
+            numbers, places, counts = count_pairs(codes[both], codes[both + 1], np.count_nonzero(here))
+            starts = at[both][places]
+            at, codes = at[both], numbers
+        parts = [words.take(pa.array(sequence[starts + i])) for i in range(n_words)]
+        n = len(starts)
+        columns = [pa.repeat(texts[name][0], n) for name in ("chunk", "lang")]
+        return pa.table([*columns, np.arange(n, dtype=np.int32), pc.binary_join_element_wise(*parts, " "), counts], schema=COUNTED)
 
     return count
 
@@ -162,11 +167,13 @@ def frequent_phrases(chunks: DataFrame, least: int, most_words: int) -> DataFram
     """All phrases of up to ``most_words`` words that occur ``least`` times: ``lang``, ``phrase``, ``n_words``, ``total``."""
     words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "word"))
     found = [frequent(words.select("chunk", "lang", "code", F.col("word.words").alias("phrase"), F.col("word.counts").alias("count")), least)]
-    texts = chunks.select("chunk", "lang", "words", "sequence")
+    texts = chunks.select("chunk", "lang", "words", "sequence").groupBy("chunk")
     for n_words in range(2, most_words + 1):
-        codes = found[-1].groupBy("chunk").agg(F.collect_list(F.struct("code", "total")).alias(f"codes_{n_words}"))
-        texts = texts.join(codes, "chunk")
-        counted = texts.mapInArrow(phrase_counter(n_words), "chunk bigint, lang string, code int, phrase string, count bigint")
+        levels = [rows.select("chunk", F.lit(level).alias("level"), "code", "total") for level, rows in enumerate(found, 1)]
+        # a task holds one chunk at a time, however many there are
+        counted = texts.cogroup(reduce(DataFrame.unionByName, levels).groupBy("chunk")).applyInArrow(
+            phrase_counter(n_words), "chunk bigint, lang string, code int, phrase string, count bigint"
+        )
         found.append(frequent(counted, least))
     tables = [rows.groupBy("lang", "phrase").agg(F.first("total").alias("total")).withColumn("n_words", F.lit(n)) for n, rows in enumerate(found, 1)]
     everything = tables[0]
@@ -215,7 +222,7 @@ def collocations(
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     packed = texts.mapInArrow(chunk_packer(chunk_bytes), "lang string, words array<string>, counts array<bigint>, sequence array<int>")
-    chunks = stored(packed.withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks")
+    chunks = stored(packed.withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks", CHUNK_FILES)
     n = chunks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
     found = frequent_phrases(chunks, least, most_words)
     open_ones = (

@@ -23,14 +23,15 @@ def scratch_path(spark: SparkSession, what: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{what}-{uuid.uuid4().hex}"
 
 
-def stored(frame: DataFrame, what: str) -> DataFrame:
+def stored(frame: DataFrame, what: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
 
     The copy survives lost executors, is computed once however often it is
-    read, and keeps column pruning, which a checkpoint does not.
+    read, and keeps column pruning, which a checkpoint does not. ``options``
+    are those of the Parquet writer.
     """
     path = scratch_path(frame.sparkSession, what)
-    frame.write.parquet(path)
+    frame.write.options(**options or {}).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -4,9 +4,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pressledger.llm import phrases
+from pressledger.llm.tables import stored
 
 
 def plain_collocations(rows, least, most_words, covered, top):
@@ -65,3 +67,10 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_empty_table(documents):
     assert phrases.collocations(documents([])).count() == 0
+
+
+def test_files_of_chunks_are_read_in_small_parts(spark):
+    rows = spark.range(40, numPartitions=1).selectExpr("transform(sequence(1, 250000), i -> hash(i, id)) as sequence")
+    file = stored(rows, "large-rows", phrases.CHUNK_FILES).inputFiles()[0]
+    parts = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert max(parts.row_group(i).num_rows for i in range(parts.num_row_groups)) <= 20
