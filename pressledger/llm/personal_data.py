@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pressledger.llm.tables import HOLD_OUT_ONE_IN, hash_fraction, read_table, stored
+from pressledger.llm.tables import HOLD_OUT_ONE_IN, read_table, stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -48,8 +48,6 @@ CONTEXT_WORDS = {"email": "mail|contact|write|@", "ip": r"\bip\b|host|server|add
 # What numbers and names of other kinds are announced by.
 OTHER_WORDS = r"order|invoice|article|item|part|serial|version|build|install|import|section|\bisbn|\bref|\bid\b|\bno\b|\bnr\b|\bv\b"
 
-# The trees are fitted on at most about this many candidates, chosen by hash.
-TRAINING_CANDIDATES = 20_000
 TREES, DEPTH = 10, 3
 # Share of proven matches among the held-out ones of a kind from the threshold on,
 # if one more than those seen were refuted.
@@ -135,7 +133,7 @@ def features() -> dict[str, Column]:
     return {name: flag.cast("double") for name, flag in flags.items()}
 
 
-def thresholds(ranked: list[tuple[str, int, int, int]]) -> dict[str, float]:
+def thresholds(ranked: list[tuple[str, int, float, float]]) -> dict[str, float]:
     """The lowest precise score of each kind, from (kind, score in percent, proven, all) of held-out matches.
 
     Kinds with too few of them to tell have none.
@@ -153,7 +151,7 @@ def accept(candidates: DataFrame) -> DataFrame:
     """The candidates to add.
 
     ``candidates`` are the spans of ``propose`` with ``base`` (a confirmed strict
-    span) and ``touches`` (overlaps one). Trees learn from strict matches, which
+    span) and ``touches`` (overlaps one). Trees learn from all strict matches that
     are proven or refuted. Where only one outcome exists, nothing is added.
     """
     judged = candidates.where("strict").withColumn("label", proven(F.col("kind"), F.col("found")).cast("double")).where("label is not null")
@@ -162,12 +160,13 @@ def accept(candidates: DataFrame) -> DataFrame:
     if not all(counts) or open_ones.isEmpty():
         return open_ones.limit(0)
     assemble = VectorAssembler(inputCols=list(features()), outputCol="features")
-    sample = judged.where(hash_fraction("row", "start", "kind") < TRAINING_CANDIDATES / sum(counts)).withColumns(features())
+    # features are flags, so many matches look alike: each look is one row that weighs as many as have it
     held_out = F.pmod(F.xxhash64("row", "end"), F.lit(HOLD_OUT_ONE_IN)) == 0
-    sample = stored(assemble.transform(sample).select("kind", "features", "label", held_out.alias("held_out")), "pii-sample")
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5).fit(sample.where("not held_out"))
+    looks = judged.withColumns(features()).groupBy("kind", "label", held_out.alias("held_out"), *features()).agg(F.count("*").cast("double").alias("n"))
+    looks = stored(assemble.transform(looks).select("kind", "features", "label", "held_out", "n"), "pii-looks")
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5, weightCol="n").fit(looks.where("not held_out"))
     percent = F.floor(vector_to_array("probability")[1] * 100)
-    ranked = model.transform(sample.where("held_out")).groupBy("kind", percent.alias("score")).agg(F.sum("label"), F.count("*"))
+    ranked = model.transform(looks.where("held_out")).groupBy("kind", percent.alias("score")).agg(F.sum(F.col("label") * F.col("n")), F.sum("n"))
     least = thresholds(list(map(tuple, ranked.collect())))
     precise = reduce(lambda so_far, kind: so_far | ((F.col("kind") == kind) & (percent >= round(100 * least[kind]))), least, F.lit(False))
     return model.transform(assemble.transform(open_ones.withColumns(features()))).where(precise).select(*candidates.columns)

@@ -69,6 +69,18 @@ def test_the_words_before_a_candidate_decide(documents):
     assert not found[801].spans
 
 
+def test_thresholds_count_every_match(spark, monkeypatch):
+    """30,000 made-up card numbers, every other one with a wrong check digit."""
+    found = "if(id % 2 = 0, '4111111111111111', '4111111111111112') as found"
+    columns = ["id as row", "'card' as kind", "id > 0 as strict", "id as start", "id + 16 as end", found, "'card ' as before", "id % 2 = 0 as base", "false as touches"]
+    candidates = spark.range(30_001).selectExpr(*columns)
+    seen = []
+    monkeypatch.setattr(personal_data, "thresholds", lambda ranked: seen.extend(ranked) or {})
+    personal_data.accept(candidates)
+    held_out = candidates.where("strict and pmod(xxhash64(row, end), 5) = 0")
+    assert (sum(step[2] for step in seen), sum(step[3] for step in seen)) == (held_out.where("base").count(), held_out.count())
+
+
 def test_of_overlapping_spans_the_first_and_those_free_of_it_stay(spark):
     spans = [(1, "card", 0, 10), (1, "phone", 5, 15), (1, "ip", 12, 20), (1, "ip", 20, 25), (2, "ip", 3, 4), (None, "ip", 3, 4)]
     kept = personal_data.without_overlaps(spark.createDataFrame(spans, "row int, kind string, start bigint, end bigint")).collect()
