@@ -117,7 +117,20 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     return used.repartitionByRange("_due", "doc_id").sortWithinPartitions("_due", "doc_id").select("_row.*")
 
 
+def training_places(found: DataFrame) -> DataFrame:
+    """Each row of ``curriculum`` with ``first_due`` and ``first_place``: when and where its document first stands in the mix.
+
+    Places count all uses of all documents from 0, in training order. Documents
+    that the mix leaves out have neither.
+    """
+    # those left out come last, so that they take no place from the others
+    uses = found.select("*", F.posexplode_outer("due").alias("_use", "first_due")).withColumn("_out", F.col("first_due").isNull())
+    placed = numbered(uses.drop("due"), ["_out", "first_due", "doc_id", "_copy"], "mix-order", "first_place")
+    first = placed.where(F.coalesce("_use", F.lit(0)) == 0)
+    return first.withColumn("first_place", F.when(~F.col("_out"), F.col("first_place"))).drop("_use", "_out")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the mix takes of every stored document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``first_due``."""
-    found = curriculum(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"), F.get("due", F.lit(0)).alias("first_due"))
+    """What the mix takes of every stored document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``first_due``, ``first_place``."""
+    found = training_places(curriculum(read_table(spark, data_dir, "documents")))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"), "first_due", "first_place")

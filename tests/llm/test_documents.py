@@ -186,6 +186,10 @@ def test_mix_meets_targets_and_repeats_whole_documents(documents, prose):
     assert target["a"] == 2 * 6000 and target["b"] / target["c"] == 2
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.uses for r in uses)
+    in_order = [doc_id for _, doc_id in sorted((at, r.doc_id) for r in uses for at in r.due)]
+    places = {r.doc_id: r.first_place for r in mixing.training_places(mixing.curriculum(docs)).collect()}
+    assert places == {r.doc_id: in_order.index(r.doc_id) if r.uses else None for r in uses}
+    assert [r.doc_id for r in mixed.collect()] == in_order
 
 
 def test_mix_of_repeated_rows_and_of_nothing(documents):
