@@ -23,6 +23,7 @@ from pressledger.plans.publishing import publish_job_report, read_partitioned, r
 from pressledger.sinks.workbook import encode_workbook
 from pressledger.sources.csv import read_csv_extract
 from pressledger.sources.typing import market_job_lines_typed, order_lines_strict_typed
+from pressledger.sources import workbook
 from pressledger.sources.workbook import SharedStrings, sheet_rows
 from pressledger.streaming.conflicts import current_conflicts, track_conflicts
 
@@ -79,12 +80,12 @@ def test_workbook_round_trip():
 
 def test_a_longer_sheet_takes_no_more_memory():
     def peak(n: int) -> int:
-        workbook = encode_workbook(pd.DataFrame({"a": range(n), "b": ["some text"] * n}), "Report")
+        book = encode_workbook(pd.DataFrame({"a": range(n), "b": ["some text"] * n}), "Report")
         tracemalloc.start()
-        assert sum(1 for _ in sheet_rows(io.BytesIO(workbook), "Report")) == n + 1
+        assert sum(1 for _ in sheet_rows(io.BytesIO(book), "Report")) == n + 1
         found = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
-        return found - len(workbook)
+        return found - len(book)
 
     assert peak(20_000) < 1.2 * peak(2_000)
 
@@ -106,6 +107,27 @@ def test_shared_strings_leave_memory_and_come_back():
     assert list(sheet_rows(out, "Report")) == [[None, "two", "one"]]
 
 
+def test_plain_rows_are_read_like_all_others(monkeypatch):
+    parsed = []
+    parse = workbook._SheetParser.rows
+    monkeypatch.setattr(workbook._SheetParser, "rows", lambda self, data, last=False: parsed.append(len(data)) or parse(self, data, last))
+    # Made-up rows: plain ones, and those with a comment, a character reference, text in two runs or no cells.
+    plain = '<row r="2"><c r="A2" s="3" t="inlineStr"><is><t>a &amp;lt; b</t></is></c><c r="C2"><v>1.5</v></c></row>'
+    runs = '<row r="3"><c r="B3" t="inlineStr"><is><r><t>tw</t></r><r><t>o</t></r></is></c></row>'
+    others = '<row r="4"/><row r="5"><c r="A5" t="str"><v>x&#10;y</v></c><c r="B5" s="1"/></row>'
+    comment = '<!-- </row> --><row r="6"><c r="A6" t="b"><v>1</v></c></row>'
+    expected = [["a &lt; b", None, "1.5"]] * 5000 + [[None, "two"], [], ["x\ny", None], ["true"]]
+
+    def rows(body: str) -> list:
+        sheet = f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData><row r="1"/>{body}</sheetData></worksheet>'
+        return list(workbook._parsed_rows(io.BytesIO(sheet.encode()), SharedStrings([])))
+
+    assert rows(plain * 5000 + runs + others + comment)[1:] == expected
+    parsed.clear()
+    assert len(rows(plain * 5000)) == 5001
+    assert sum(parsed) < 1000
+
+
 def test_partition_publish_replaces_only_written_partitions(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="publish-"), "table")
     inputs = Inputs(spark, os.path.join(data_root(), "sf0.001"))
