@@ -26,7 +26,7 @@ END_ID = 0
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 # Text whose distinct words are looked up together.
-ENCODED_AT_ONCE = 5 << 20
+ENCODED_AT_ONCE = 2 << 20
 
 PARQUET_OPTIONS = {
     "parquet.block.size": str(ROW_GROUP_BYTES),

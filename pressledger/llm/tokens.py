@@ -128,7 +128,7 @@ class WordIds(dict):
 
 
 # Segments whose ids are remembered per Python worker: at least this many of the last used, at most twice as many.
-REMEMBERED_SEGMENTS = 500_000
+REMEMBERED_SEGMENTS = 300_000
 
 _BLANK = byte_set(b" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f")
 # UTF-8 starts of white space outside ASCII, with the bytes that may follow; more than are white space does no harm.
