@@ -4,22 +4,24 @@ Menus, notices and other furniture recur on the pages of a site, most reliably
 on those whose addresses are alike. So pages are put in the order of their URL
 paths within each host, each is compared with the next and the previous one, and
 lines that both pages have in the same order (longest common subsequence) are
-deleted. What a page itself declares is taken at its word: text in its
-``article`` or ``main`` element is kept even if another page carries it too, and
-elements that are furniture by name are dropped even if no other page does.
+deleted. In a declared ``article`` or ``main`` element that takes more: articles
+quote each other, so only lines are deleted there that all near pages repeat.
+Text outside such an element, and elements that are furniture by name, are
+dropped even if no other page has them.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from pressledger.llm.tables import numbered, read_table, stored
 
@@ -27,6 +29,10 @@ from pressledger.llm.tables import numbered, read_table, stored
 OWN_CHARS = 25
 # Pages on each side among which one that isn't a copy is sought.
 NEIGHBOURS = 4
+# Pages in a row that one task compares at a time.
+BLOCK = 256
+
+LINES = pa.list_(pa.struct([("line", pa.int64()), ("n_chars", pa.int64()), ("main", pa.bool_())]))
 
 # Elements without readable text of the page.
 SILENT = frozenset("script style template noscript head title svg math iframe object canvas audio video select textarea button".split())
@@ -103,14 +109,17 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """Text blocks of a page in order, and whether they come from an article that the page declares."""
+def page_lines(html: str | None) -> tuple[list[tuple[str, bool]], bool]:
+    """Text blocks of a page in order, each with whether it may be main text, and whether the page declares an article.
+
+    Where it does, only the blocks inside may be main text.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_line()
-    declared = [line for line, inside in parser.lines if inside]
-    return (declared, True) if declared else ([line for line, _ in parser.lines], False)
+    declared = any(inside for _, inside in parser.lines)
+    return [(line, inside or not declared) for line, inside in parser.lines], declared
 
 
 def _common_lengths(page: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -141,37 +150,73 @@ def common_lines(page: np.ndarray, other: np.ndarray) -> np.ndarray:
     return shared
 
 
-@F.arrow_udf(ArrayType(StructType().add("line", LongType()).add("n_chars", LongType())))
-def undeclared_lines(html: pa.Array) -> pa.Array:
-    """A hash and the length of each line of the pages without a declared article; no lines for the others."""
+@F.arrow_udf(StructType().add("declared", BooleanType()).add("lines", ArrayType(StructType().add("line", LongType()).add("n_chars", LongType()).add("main", BooleanType()))))
+def hashed_lines(html: pa.Array) -> pa.Array:
+    """Whether each page declares an article, and of each of its lines a hash, the length and whether it may be main text."""
     out = []
     for page in html:
         lines, declared = page_lines(page.as_py())
-        out.append([] if declared else [{"line": xxhash.xxh64_intdigest(line) - (1 << 63), "n_chars": len(line)} for line in lines])
-    return pa.array(out, pa.list_(pa.struct([("line", pa.int64()), ("n_chars", pa.int64())])))
+        out.append({"declared": declared, "lines": [{"line": xxhash.xxh64_intdigest(line) - (1 << 63), "n_chars": len(line), "main": main} for line, main in lines]})
+    return pa.array(out, pa.struct([("declared", pa.bool_()), ("lines", LINES)]))
+
+
+class Page(NamedTuple):
+    """A page as its neighbours see it: one entry per line."""
+
+    host: str
+    declared: bool
+    lines: np.ndarray
+    n_chars: np.ndarray
+    main: np.ndarray
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def repeated_lines(page: pa.Array, neighbours: pa.Array) -> pa.Array:
-    """Places of the lines that a page shares with the nearest page before and after it that isn't a copy.
+def repeated_lines(page: Page, before: list[Page], after: list[Page]) -> np.ndarray:
+    """Places, among the lines that may be main text, of those that neighbours repeat; nearest neighbours come first.
 
-    Two pages are copies if what either has for itself is shorter than a sentence.
+    Two pages are copies if what either has for itself is shorter than a sentence;
+    they aren't compared. Without a declared article, lines go that the nearest
+    page before or after has too. Inside one, articles may quote the same sentence,
+    so only lines go that all near pages have, and at least two.
     """
-    out = []
-    for own, others in zip(page, neighbours):
-        lines, n_chars = (own.values.field(i).to_numpy() for i in range(2))
-        drop, done = np.zeros(len(lines), bool), set()
-        for other in sorted(others.as_py() or (), key=lambda near: abs(near["distance"])):
-            side = other["distance"] > 0
-            if side in done:
+    own, n_chars = page.lines[page.main], page.n_chars[page.main]
+    drop, compared = np.full(len(own), page.declared), 0
+    for side in (before, after):
+        for other in side:
+            shared = common_lines(own, other.lines)
+            if min(n_chars[~shared].sum(), other.n_chars[other.main & ~np.isin(other.lines, own)].sum()) < OWN_CHARS:
                 continue
-            theirs, their_chars = (np.array([line[name] for line in other["lines"]], np.int64) for name in ("line", "n_chars"))
-            shared = common_lines(lines, theirs)
-            if min(n_chars[~shared].sum(), their_chars[~np.isin(theirs, lines)].sum()) >= OWN_CHARS:
+            compared += 1
+            if not page.declared:
                 drop |= shared
-                done.add(side)
-        out.append(np.flatnonzero(drop))
-    return pa.array(out, pa.list_(pa.int64()))
+                break
+            drop &= shared
+            if not drop.any():
+                return np.flatnonzero(drop)
+    return np.flatnonzero(drop) if compared > page.declared else np.array([], np.int64)
+
+
+def block_repeats(block: pa.Table) -> pa.Table:
+    """``host``, ``content`` and the places of repeated lines (``dropped``) of the pages of one block that have any.
+
+    The block also holds the pages next to its ends (not ``inside``), which are only compared with.
+    """
+    block = block.sort_by("position")
+    listed = block["lines"].combine_chunks()
+    ends = listed.offsets.to_numpy()
+    columns = [listed.values.field(name).to_numpy(zero_copy_only=False) for name in ("line", "n_chars", "main")]
+    pages = [
+        Page(host, declared, *(column[start:end] for column in columns))
+        for host, declared, start, end in zip(block["host"].to_pylist(), block["declared"].to_pylist(), ends[:-1], ends[1:])
+    ]
+    rows, dropped = [], []
+    for at in np.flatnonzero(block["inside"].to_numpy()):
+        before, after = pages[max(at - NEIGHBOURS, 0) : at][::-1], pages[at + 1 : at + 1 + NEIGHBOURS]
+        places = repeated_lines(pages[at], *([other for other in side if other.host == pages[at].host] for side in (before, after)))
+        if len(places):
+            rows.append(at)
+            dropped.append(places)
+    found = block.select(["host", "content"]).take(pa.array(rows, pa.int64()))
+    return found.append_column("dropped", pa.array(dropped, pa.list_(pa.int64())))
 
 
 @F.arrow_udf(StringType())
@@ -180,7 +225,8 @@ def kept_text(html: pa.Array, dropped: pa.Array) -> pa.Array:
     out = []
     for page, places in zip(html, dropped):
         skip = set(places.as_py() or ())
-        out.append(" ".join(line for i, line in enumerate(page_lines(page.as_py())[0]) if i not in skip))
+        lines = [line for line, main in page_lines(page.as_py())[0] if main]
+        out.append(" ".join(line for i, line in enumerate(lines) if i not in skip))
     return pa.array(out, pa.string())
 
 
@@ -199,19 +245,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     are sorted and compared; the pages themselves are read again at the end.
     """
     host, path = url_path()
-    lines = pages.select("page_id", host.alias("host"), path.alias("path"), undeclared_lines("html").alias("lines"))
-    # stored first, as sorting into ranges reads its input twice
-    hashed = stored(lines.where(F.size("lines") > 0).withColumn("content", F.xxhash64("lines")), "page-lines")
+    # stored before any use, as each use and each of its fields would parse the pages again
+    parsed = stored(pages.select("page_id", host.alias("host"), path.alias("path"), hashed_lines("html").alias("page")), "page-lines")
+    hashed = parsed.select("page_id", "host", "path", "page.*").where(F.size("lines") > 0).withColumn("content", F.xxhash64("declared", "lines"))
     # of equal pages one is compared, so that its neighbours are others
-    different = hashed.groupBy("host", "content").agg(F.min_by(F.struct("path", "lines"), "path").alias("page")).select("host", "content", "page.*")
+    different = hashed.groupBy("host", "content").agg(F.min_by(F.struct("path", "declared", "lines"), "path").alias("page")).select("host", "content", "page.*")
     placed = numbered(different, ["host", "path", "content"], "page-order")
-    distance = F.explode(F.array(*[F.lit(d) for d in range(-NEIGHBOURS, NEIGHBOURS + 1) if d])).alias("distance")
-    near = placed.select("host", "position", "lines", distance).select("host", (F.col("position") - F.col("distance")).alias("position"), "distance", "lines")
-    neighbours = near.groupBy("host", "position").agg(F.collect_list(F.struct("distance", "lines")).alias("neighbours"))
-    compared = placed.join(neighbours, ["host", "position"])
-    repeated = compared.select("host", "content", repeated_lines("lines", "neighbours").alias("dropped")).where(F.size("dropped") > 0)
+    # pages near the end of a block are in the next one too
+    first, last = (F.floor((F.col("position") + reach) / BLOCK) for reach in (-NEIGHBOURS, NEIGHBOURS))
+    blocks = placed.drop("path").withColumn("block", F.explode(F.sequence(first, last))).withColumn("inside", F.floor(F.col("position") / BLOCK) == F.col("block"))
+    repeated = blocks.groupBy("block").applyInArrow(block_repeats, "host string, content bigint, dropped array<bigint>")
     dropped = hashed.select("page_id", "host", "content").join(repeated, ["host", "content"])
-    once = dropped.groupBy("page_id").agg(F.first("dropped").alias("dropped"))
+    # stored, so that Spark knows its size: if few pages repeat anything, the pages needn't be shuffled to join them
+    once = stored(dropped.groupBy("page_id").agg(F.first("dropped").alias("dropped")), "page-repeats")
     rows = pages.select("page_id", "url", "html").join(once, "page_id", "left")
     return rows.select("page_id", "url", kept_text("html", "dropped").alias("text"))
 

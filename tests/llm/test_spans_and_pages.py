@@ -132,5 +132,26 @@ def test_a_menu_goes_from_short_pages_and_between_copies(spark):
     assert found == {i: f"{story} begins with this sentence. {story} ends with another one." for i, story in enumerate(stories)}
 
 
+def test_declared_articles_are_compared_with_their_neighbours(spark):
+    def page(story: str, quote: str = "") -> str:
+        return f"<body><div>Open until nine today</div><article><p>{story} begins with this sentence.</p>{quote}<p>Read more of our stories</p></article></body>"
+
+    quote = "<p>All that glitters is not gold.</p>"
+    rows = [(i, f"http://a.example/{i}", page(story, quote if i in (1, 2) else "")) for i, story in enumerate(["Apple", "Bread", "Cloud", "Daisy"])]
+    rows.append((4, "http://a.example/4", "<body><div>Open until nine today</div><p>Eagle begins with this sentence.</p><p>Read more of our stories</p></body>"))
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {
+        0: "Apple begins with this sentence.", 1: "Bread begins with this sentence. All that glitters is not gold.",
+        2: "Cloud begins with this sentence. All that glitters is not gold.", 3: "Daisy begins with this sentence.", 4: "Eagle begins with this sentence.",
+    }
+
+
+def test_pages_at_the_ends_of_blocks_have_all_neighbours(spark, monkeypatch):
+    rows = [(i, f"http://a.example/{i:02d}", f"<article><p>Story number {i} is told in this sentence.</p><p>Read more</p></article>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    monkeypatch.setattr(main_text, "BLOCK", 9)
+    assert {r.page_id: r.text for r in main_text.main_text(pages).collect()} == {i: f"Story number {i} is told in this sentence." for i in range(40)}
+
+
 def test_no_pages(spark):
     assert main_text.main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
